@@ -3,9 +3,11 @@
 Feature keys carry epoch seconds. Offline features are keyed on the epoch second of
 local midnight of their day, so a producer and a consumer must agree on the zone.
 All functions here take the zone explicitly and never depend on the session time
-zone: they go through ``timestamp_ntz`` values, which carry no zone, and convert
-between zones with ``convert_timezone`` (true local midnight, also across daylight
-saving changes).
+zone. They work on whole local days counted from 1970-01-01: ``from_utc_timestamp``
+turns an instant into its local wall clock, whose microseconds floor to a local day
+number, and ``to_utc_timestamp`` turns a local midnight back into an instant (true
+local midnight, also across daylight saving changes). Both resolve the zone once per
+task, which keeps the expressions inside generated code.
 """
 
 from __future__ import annotations
@@ -17,17 +19,14 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _epoch_ntz() -> Column:
-    return F.expr(_EPOCH_NTZ)
-
-
 def as_date(d: _dt.date | str) -> _dt.date:
     """A run date given as ``datetime.date`` or ``yyyy-MM-dd`` text."""
     if isinstance(d, _dt.datetime):
@@ -42,10 +41,20 @@ def day_text(d: _dt.date | str, offset: int = 0) -> str:
     return (as_date(d) + _dt.timedelta(days=offset)).isoformat()
 
 
+def local_day_number(ts: ColumnOrName, zone: str) -> Column:
+    """Days since 1970-01-01 of the local calendar day, in ``zone``, of epoch seconds ``ts``."""
+    wall = F.from_utc_timestamp(F.timestamp_seconds(_col(ts).cast("long")), F.lit(zone))
+    return F.floor(F.unix_micros(wall) / F.lit(_MICROS_PER_DAY)).cast("long")
+
+
+def _midnight_of_day_number(days: Column, zone: str) -> Column:
+    wall = F.timestamp_seconds(days * F.lit(_SECONDS_PER_DAY))
+    return F.unix_seconds(F.to_utc_timestamp(wall, F.lit(zone)))
+
+
 def local_date(ts: ColumnOrName, zone: str) -> Column:
     """Local calendar date, in ``zone``, of epoch seconds ``ts``; null stays null."""
-    utc_wall = F.timestamp_add("SECOND", _col(ts).cast("long"), _epoch_ntz())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall).cast("date")
+    return F.date_from_unix_date(local_day_number(ts, zone).cast("int"))
 
 
 def date_to_epoch(day: ColumnOrName, zone: str) -> Column:
@@ -53,21 +62,18 @@ def date_to_epoch(day: ColumnOrName, zone: str) -> Column:
 
     ``day`` is a date column or ``yyyy-MM-dd`` text; text that is not a date gives null.
     """
-    c = _col(day)
-    as_day = c.try_cast("date")
-    local_midnight = as_day.cast("timestamp_ntz")
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), local_midnight)
-    return F.timestamp_diff("SECOND", _epoch_ntz(), utc_wall)
+    as_day = _col(day).try_cast("date")
+    return _midnight_of_day_number(F.unix_date(as_day).cast("long"), zone)
 
 
 def day_bucket(ts: ColumnOrName, zone: str) -> Column:
     """Floor epoch seconds to the epoch second of the local midnight that starts their day."""
-    return date_to_epoch(local_date(ts, zone), zone)
+    return _midnight_of_day_number(local_day_number(ts, zone), zone)
 
 
 def shift_days(day_epoch: ColumnOrName, days: int, zone: str) -> Column:
-    """Move a local-midnight key time by whole local days (not by multiples of 86400 s)."""
-    return date_to_epoch(F.date_add(local_date(day_epoch, zone), days), zone)
+    """Move a key time to local midnight ``days`` local days later (not by multiples of 86400 s)."""
+    return _midnight_of_day_number(local_day_number(day_epoch, zone) + F.lit(days), zone)
 
 
 def date_prefix(c: ColumnOrName) -> Column:

@@ -75,33 +75,55 @@ def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFram
 
 
 def _valid_days(start: Column, end: Column, first: str, last: str) -> Column:
-    """Run days in ``[first, last]`` with ``start <= day < end`` as ``yyyy-MM-dd`` text."""
+    """Run days (dates) in ``[first, last]`` with ``start <= day < end`` as ``yyyy-MM-dd`` text."""
     sd = F.try_to_date(start, "yyyy-MM-dd")
     ed = F.try_to_date(end, "yyyy-MM-dd")
     canonical = (F.date_format(sd, "yyyy-MM-dd") == start) & (F.date_format(ed, "yyyy-MM-dd") == end)
     lo = F.greatest(sd, F.lit(first).cast("date"))
     hi = F.least(F.date_sub(ed, 1), F.lit(last).cast("date"))
-    fast = F.when(lo <= hi, F.transform(F.sequence(lo, hi), lambda d: F.date_format(d, "yyyy-MM-dd")))
-    fast = F.coalesce(fast, F.array().cast("array<string>"))
+    fast = F.when(lo <= hi, F.sequence(lo, hi))
+    fast = F.coalesce(fast, F.array().cast("array<date>"))
     n = (as_date(last) - as_date(first)).days
-    literal = F.array(*[F.lit(day_text(first, i)) for i in range(n + 1)])
-    slow = F.filter(literal, lambda d: (start <= d) & (d < end))
+    literal = F.array(
+        *[F.struct(F.lit(day_text(first, i)).alias("t"), F.lit(as_date(first) + _dt.timedelta(days=i)).alias("d"))
+          for i in range(n + 1)]
+    )
+    slow = F.transform(F.filter(literal, lambda x: (start <= x["t"]) & (x["t"] < end)), lambda x: x["d"])
     return F.when(F.coalesce(canonical, F.lit(False)), fast).otherwise(slow)
 
 
 def item_profiles_by_day(
     items: DataFrame, first_day: _dt.date | str, last_day: _dt.date | str, zone: str
 ) -> DataFrame:
-    """Item profiles for every run day of ``[first_day, last_day]``, in one pass."""
+    """Item profiles for every run day of ``[first_day, last_day]``, in one pass.
+
+    Exact copies of a version are collapsed and the versions are hash-partitioned by
+    item before they are expanded to days and features, so the expanded rows (items
+    x days x names) are resolved where they are produced and never shuffled.
+    """
     first, last = day_text(first_day), day_text(last_day)
     ranged = valid_ids(items).where((F.col("start_date") <= F.lit(last)) & (F.col("end_date") > F.lit(first)))
-    dated = ranged.select(
-        F.col("id").cast("long").alias("item_id"),
+    versions = (
+        ranged.select(
+            F.col("id").cast("long").alias("item_id"),
+            "start_date",
+            "end_date",
+            *[c for _, c, _ in ITEM_FEATURES],
+        )
+        .dropDuplicates()
+    )
+    # The rows fan out after this exchange (days x names), so its own size says nothing
+    # about the work downstream: keep the session's partition count rather than letting
+    # adaptive execution coalesce it.
+    parts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions = versions.repartition(parts, "item_id")
+    dated = versions.select(
+        "item_id",
         F.explode(_valid_days(F.col("start_date"), F.col("end_date"), first, last)).alias("_day"),
         present_features().alias("_f"),
     )
     cells = dated.select("item_id", "_day", F.inline("_f"))
-    resolved = cells.groupBy("_day", "item_id", "name").agg(F.max("value").alias("value"))
+    resolved = cells.groupBy("item_id", "_day", "name").agg(F.max("value").alias("value"))
     return resolved.select(
         "item_id", date_to_epoch(F.col("_day"), zone).alias("feature_ts"), "name", "value"
     )

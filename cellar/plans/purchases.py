@@ -53,7 +53,7 @@ def _canonical_day(text: Column) -> Column:
 
 
 def _run_days(hday: Column, lday: Column, first: str, last: str) -> Column:
-    """Run days in ``[first, last]`` whose 7-day window holds both day texts.
+    """Run days (dates) in ``[first, last]`` whose 7-day window holds both day texts.
 
     Day ``d`` qualifies when ``d-6 <= hday <= d`` and ``d-6 <= lday <= d`` as text. For
     canonical dates that is the date range below; other texts are checked against the
@@ -64,17 +64,22 @@ def _run_days(hday: Column, lday: Column, first: str, last: str) -> Column:
     stop = F.least(
         F.date_add(hd, WINDOW_DAYS - 1), F.date_add(ld, WINDOW_DAYS - 1), F.lit(last).cast("date")
     )
-    fast = F.when(start <= stop, F.transform(F.sequence(start, stop), lambda d: F.date_format(d, "yyyy-MM-dd")))
-    fast = F.coalesce(fast, F.array().cast("array<string>"))
+    fast = F.coalesce(F.when(start <= stop, F.sequence(start, stop)), F.array().cast("array<date>"))
     n = (as_date(last) - as_date(first)).days
-    all_days = [day_text(first, i) for i in range(n + 1)]
     literal = F.array(
-        *[F.struct(F.lit(d).alias("d"), F.lit(day_text(d, -(WINDOW_DAYS - 1))).alias("lo")) for d in all_days]
+        *[
+            F.struct(
+                F.lit(day_text(first, i)).alias("t"),
+                F.lit(day_text(first, i - (WINDOW_DAYS - 1))).alias("lo"),
+                F.lit(as_date(first) + _dt.timedelta(days=i)).alias("d"),
+            )
+            for i in range(n + 1)
+        ]
     )
     slow = F.transform(
         F.filter(
             literal,
-            lambda x: (x["lo"] <= hday) & (hday <= x["d"]) & (x["lo"] <= lday) & (lday <= x["d"]),
+            lambda x: (x["lo"] <= hday) & (hday <= x["t"]) & (x["lo"] <= lday) & (lday <= x["t"]),
         ),
         lambda x: x["d"],
     )
@@ -106,15 +111,15 @@ def purchase_counts_by_day(
     )
     pairs = h.join(ln, h["order_id"] == ln["_order_text"])
     if first == last:
-        dated = pairs.withColumn("dt", F.lit(first))
+        dated = pairs.withColumn("_d", F.lit(as_date(first)))
         short_lo = F.lit(day_text(first, -(SHORT_DAYS - 1)))
     else:
-        dated = pairs.withColumn("dt", F.explode(_run_days(F.col("_hday"), F.col("_lday"), first, last)))
-        short_lo = F.date_format(F.date_sub(F.col("dt").cast("date"), SHORT_DAYS - 1), "yyyy-MM-dd")
-    per_item = dated.groupBy("dt", "buyer_pin", "_sku_text").agg(
+        dated = pairs.withColumn("_d", F.explode(_run_days(F.col("_hday"), F.col("_lday"), first, last)))
+        short_lo = F.date_format(F.date_sub(F.col("_d"), SHORT_DAYS - 1), "yyyy-MM-dd")
+    per_item = dated.groupBy("_d", "buyer_pin", "_sku_text").agg(
         F.sum(F.when(F.col("_hday") >= short_lo, 1).otherwise(0)).cast("long").alias("_c3"),
         F.count(F.lit(1)).alias("_c7"),
-    )
+    ).withColumn("dt", F.date_format("_d", "yyyy-MM-dd"))
     attrs = complete_items(items).groupBy(
         "id", "categoryid", "brandid", "shopcategories", "orgcode"
     ).agg(F.count(F.lit(1)).alias("_copies"))
