@@ -1,0 +1,53 @@
+"""Run reference SQL with DuckDB over a sample-table folder and compare row multisets."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+from pyspark.sql import Row
+
+TABLES = ("order_header", "order_line", "item_history", "page_view", "feature_cells", "messages", "descriptors")
+
+
+def normalize(v):
+    if isinstance(v, Row):
+        return tuple(normalize(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(normalize(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(normalize(x) for x in v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (float, Decimal)):
+        return round(float(v), 9)
+    return v
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(normalize(x) for x in r) for r in rows)
+
+
+def assert_same(df, data_dir: str, sql: str) -> None:
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    got = multiset(df.collect())
+    want = multiset(expected)
+    missing = list((want - got).items())[:5]
+    extra = list((got - want).items())[:5]
+    assert got == want, f"missing={missing} extra={extra}"
