@@ -87,3 +87,19 @@ def rejected_descriptors(spark: SparkSession, data_dir: str, out_dir: str | None
     first = reg.register(Tables(spark, data_dir).descriptors).withColumn("submission", F.lit(1))
     second = reg.register(Tables(spark, data_dir).descriptors).withColumn("submission", F.lit(2))
     return first.unionByName(second)
+
+
+REJECTED_DESCRIPTORS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY vwName ORDER BY description NULLS LAST, "user" NULLS LAST, date NULLS LAST) AS rn
+  FROM descriptors)
+SELECT vwName, description, "user", date,
+       CASE WHEN vwName IS NULL OR vwName = '' THEN 'missing name' ELSE 'duplicate in submission' END AS reason,
+       1 AS submission
+FROM r WHERE vwName IS NULL OR vwName = '' OR rn > 1
+UNION ALL
+SELECT vwName, description, "user", date,
+       CASE WHEN vwName IS NULL OR vwName = '' THEN 'missing name' ELSE 'already registered' END, 2
+FROM descriptors
+"""
