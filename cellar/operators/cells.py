@@ -90,11 +90,11 @@ def feature_groups(latest: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> Data
 def ordered_feature_groups(cells: DataFrame) -> DataFrame:
     """Each key's current features as one name-ordered group.
 
-    The cells are hash-partitioned once by key, so resolving cells (grouped by key and
-    name) and gathering groups (grouped by key) share one exchange.
+    Cells are resolved per (key, name) with a map-side partial aggregation first, so
+    repeated writes and exact copies of a busy cell collapse before any shuffle; the
+    resolved cells, at most one per feature name, are then gathered per key.
     """
-    norm = normalize_keys(cells).repartition(*KEY_COLUMNS)
-    return feature_groups(_winner(norm, KEY_COLUMNS), KEY_COLUMNS)
+    return feature_groups(_winner(normalize_keys(cells), KEY_COLUMNS), KEY_COLUMNS)
 
 
 def kind_groups(
@@ -107,7 +107,9 @@ def kind_groups(
 
     ``attr_cate`` narrows cross cells to one category; ``names`` keeps only the listed
     feature names (an empty or missing list keeps all). Both filters run before any
-    shuffle and reach the Parquet scan.
+    shuffle and reach the Parquet scan. Resolution combines map-side first (copies of a
+    busy cell collapse before the shuffle); the groups come out hash-partitioned by
+    their key, ready for an equi-join on it.
     """
     keys = (*KIND_KEYS[kind], "feature_ts")
     sel = cells.where(F.col("kind") == F.lit(kind))
@@ -117,7 +119,7 @@ def kind_groups(
         sel = sel.where(F.col("attr_cate") == F.lit(attr_cate))
     if names:
         sel = sel.where(F.col("name").isin(*names))
-    sel = sel.select(*keys, "name", "value", "written_at").repartition(*keys)
+    sel = sel.select(*keys, "name", "value", "written_at")
     return feature_groups(_winner(sel, keys), keys)
 
 

@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.text import example_text, is_digits
+from cellar.functions.time import local_date
 from cellar.operators.cells import KIND_KEYS, empty_group, kind_groups
 from cellar.operators.filters import snapshot_as_of
+from cellar.sources.store import FeatureStore
 
 ColumnOrName = Column | str
 
@@ -69,20 +71,66 @@ def _store_keys(lk: Lookup) -> tuple[str, ...]:
     return keys
 
 
+@dataclass(frozen=True)
+class KeyTimeBounds:
+    """Range of the labels' key times, as epoch seconds and as local days of the store."""
+
+    first_ts: int | None
+    last_ts: int | None
+    first_day: _dt.date | None = None
+    last_day: _dt.date | None = None
+
+
+def key_time_bounds(keyed: DataFrame, key_ts: str, zone: str | None) -> KeyTimeBounds:
+    """The smallest and largest key time of the labels (one small aggregate)."""
+    aggs = [F.min(key_ts), F.max(key_ts)]
+    if zone is not None:
+        aggs += [F.min(local_date(key_ts, zone)), F.max(local_date(key_ts, zone))]
+    row = keyed.agg(*aggs).first()
+    return KeyTimeBounds(*row) if zone is not None else KeyTimeBounds(row[0], row[1])
+
+
+def _store_cells(cells: DataFrame | FeatureStore, kind: str, bounds: KeyTimeBounds | None) -> DataFrame:
+    """The cells a lookup of ``kind`` can match, narrowed to the labels' key-time range."""
+    if isinstance(cells, FeatureStore):
+        if bounds is not None and bounds.first_day is not None:
+            df = cells.cells(kinds=[kind], first_day=bounds.first_day, last_day=bounds.last_day)
+        else:
+            df = cells.cells(kinds=[kind])
+    else:
+        df = cells
+    if bounds is None:
+        return df
+    if bounds.first_ts is None:
+        return df.where(F.lit(False))
+    return df.where(F.col("feature_ts").between(F.lit(bounds.first_ts), F.lit(bounds.last_ts)))
+
+
 def attach_groups(
     labels: DataFrame,
-    cells: DataFrame,
+    cells: DataFrame | FeatureStore,
     lookups: Sequence[Lookup],
     key_ts: ColumnOrName,
     names: Sequence[str] | None = None,
+    bound_key_times: bool = True,
 ) -> DataFrame:
     """Add one feature-group column per lookup to every label.
 
-    ``key_ts`` is the label-side key time expression (for daily features, local
-    midnight of the label's timestamp). ``names`` keeps only the listed feature names
-    in every group; unknown names are ignored, an empty list keeps all.
+    ``cells`` is a DataFrame of store cells or a ``FeatureStore``. ``key_ts`` is the
+    label-side key time expression (for daily features, local midnight of the label's
+    timestamp). ``names`` keeps only the listed feature names in every group; unknown
+    names are ignored, an empty list keeps all.
+
+    With ``bound_key_times`` (the default, for batch labels) one small aggregate finds
+    the labels' key-time range first, and the store is read only for that range: whole
+    day folders are pruned in a ``FeatureStore`` and a ``feature_ts`` range is pushed to
+    the Parquet reader, so a day of labels does not scan the store's whole history.
     """
     out = labels.withColumn("_key_ts", _col(key_ts).cast("long"))
+    bounds = None
+    if bound_key_times:
+        zone = cells.zone if isinstance(cells, FeatureStore) else None
+        bounds = key_time_bounds(out, "_key_ts", zone)
     for i, lk in enumerate(lookups):
         store_keys = _store_keys(lk)
         if len(lk.keys) != len(store_keys):
@@ -92,7 +140,7 @@ def attach_groups(
         types = {"item_id": "long", "user_id": "string", "attr_id": "long"}
         for n, expr, k in zip(left_names, lk.keys, store_keys):
             out = out.withColumn(n, expr.cast(types[k]))
-        groups = kind_groups(cells, lk.kind, lk.attr_cate, names)
+        groups = kind_groups(_store_cells(cells, lk.kind, bounds), lk.kind, lk.attr_cate, names)
         right = groups.select(
             *[F.col(k).alias(n) for k, n in zip(store_keys, right_names)],
             F.col("feature_ts").alias(f"_r{i}_ts"),
@@ -111,14 +159,15 @@ def attach_groups(
 
 def assemble_examples(
     labels: DataFrame,
-    cells: DataFrame,
+    cells: DataFrame | FeatureStore,
     lookups: Sequence[Lookup],
     key_ts: ColumnOrName,
     names: Sequence[str] | None = None,
     groups: str = "groups",
+    bound_key_times: bool = True,
 ) -> DataFrame:
     """One example per label: its columns plus ``groups``, one group per lookup in order."""
-    attached = attach_groups(labels, cells, lookups, key_ts, names)
+    attached = attach_groups(labels, cells, lookups, key_ts, names, bound_key_times)
     outputs = [lk.output for lk in lookups]
     return attached.select(
         *[c for c in labels.columns], F.array(*[F.col(o) for o in outputs]).alias(groups)

@@ -70,7 +70,7 @@ def daily_training_set(
     day_counts = read_purchase_partition(spark, counts_table, d)
     store.append(brand_affinity(day_counts, d, store.zone), kind="cross")
     store.append(item_profiles(tables.item_history, d, store.zone), kind="item")
-    examples = homepage_examples(tables.page_view, store.cells(kinds=["item"]), d, store.zone)
+    examples = homepage_examples(tables.page_view, store, d, store.zone)
     examples = examples.checkpoint(eager=True)
     export_lines("vw", examples, f"{examples_root.rstrip('/')}/dt={d}")
     return examples

@@ -26,6 +26,7 @@ from cellar.operators.lookups import (
     user_lookup,
 )
 from cellar.operators.mapping import label_keys
+from cellar.sources.store import FeatureStore
 
 LABEL_COLUMNS = ("user_log_acct", "sku_id", "request_time_sec", "label")
 ALL_KIND_GROUPS = ("cross_brand", "cross_item", "item", "user")
@@ -41,7 +42,7 @@ def label_day(timestamp: str, zone: str, lag_days: int = 0):
 
 def homepage_examples(
     page_view: DataFrame,
-    cells: DataFrame,
+    cells: DataFrame | FeatureStore,
     date: _dt.date | str,
     zone: str,
     lag_days: int = 0,
@@ -70,7 +71,7 @@ def all_kind_lookups() -> list[Lookup]:
 
 def homepage_examples_all_kinds(
     page_view: DataFrame,
-    cells: DataFrame,
+    cells: DataFrame | FeatureStore,
     items: DataFrame,
     date: _dt.date | str,
     zone: str,
@@ -91,7 +92,7 @@ def homepage_examples_all_kinds(
 def make_examples(
     labels: DataFrame,
     mapping: Mapping,
-    cells: DataFrame,
+    cells: DataFrame | FeatureStore,
     zone: str,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
