@@ -380,7 +380,10 @@ def attach_exact_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     views = t.page_view.where(F.col("sku_id").isNotNull() & F.col("request_time_sec").isNotNull()).select(
         "user_log_acct", "sku_id", "request_time_sec"
     )
-    out = attach_groups(views, t.feature_cells, [item_lookup("sku_id", "features")], F.col("request_time_sec"))
+    out = attach_groups(
+        views, t.feature_cells, [item_lookup("sku_id", "features")], F.col("request_time_sec"),
+        bound_key_times=False,
+    )
     return out.select("user_log_acct", "sku_id", "request_time_sec", "features")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellar.jobs.common import Tables, output_dir
 from cellar.sources.tables import MESSAGES, table_path
@@ -21,7 +20,7 @@ def _landed_messages(data_dir: str) -> str:
     return table_path(data_dir, "messages") + "*"
 
 
-def _run_to_sink(spark: SparkSession, stream: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+def _run_to_sink(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     query = start_sink(stream, f"{root}/sink", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{root}/sink")

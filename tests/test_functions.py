@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from cellar.functions import (
     date_prefix,
     date_to_epoch,
