@@ -46,18 +46,26 @@ def _feature_value(column: str, kind: str) -> Column:
     return F.when(text_present(c), c)
 
 
-def present_features() -> Column:
-    """The present item features of a row as ``array<struct<name, value>>``."""
+def candidate_features() -> Column:
+    """All ten item features of a row as ``array<struct<name, value>>``; absent ones hold null.
+
+    Callers explode the array and keep non-null values, which stays inside generated
+    code (a lambda ``filter`` over the array would not).
+    """
     entries = [
         F.struct(F.lit(name).alias("name"), _feature_value(col, kind).alias("value"))
         for name, col, kind in ITEM_FEATURES
     ]
-    return F.filter(F.array(*entries), lambda f: f["value"].isNotNull())
+    return F.array(*entries)
+
+
+def _present(df: DataFrame) -> DataFrame:
+    return df.where(F.col("value").isNotNull())
 
 
 def sparse_item_features(items: DataFrame) -> DataFrame:
     """One row per valid item version and present feature: ``id, start_date, name, value``."""
-    return valid_ids(items).select("id", "start_date", F.inline(present_features()))
+    return _present(valid_ids(items).select("id", "start_date", F.inline(candidate_features())))
 
 
 def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFrame:
@@ -67,7 +75,7 @@ def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFram
     versions give an item the same name, the greater value wins.
     """
     snap = valid_ids(snapshot_as_of(items, date))
-    cells = snap.select(F.col("id").cast("long").alias("item_id"), F.inline(present_features()))
+    cells = _present(snap.select(F.col("id").cast("long").alias("item_id"), F.inline(candidate_features())))
     resolved = cells.groupBy("item_id", "name").agg(F.max("value").alias("value"))
     return resolved.select(
         "item_id", date_to_epoch(F.lit(day_text(date)), zone).alias("feature_ts"), "name", "value"
@@ -120,9 +128,9 @@ def item_profiles_by_day(
     dated = versions.select(
         "item_id",
         F.explode(_valid_days(F.col("start_date"), F.col("end_date"), first, last)).alias("_day"),
-        present_features().alias("_f"),
+        candidate_features().alias("_f"),
     )
-    cells = dated.select("item_id", "_day", F.inline("_f"))
+    cells = _present(dated.select("item_id", "_day", F.inline("_f")))
     resolved = cells.groupBy("item_id", "_day", "name").agg(F.max("value").alias("value"))
     return resolved.select(
         "item_id", date_to_epoch(F.col("_day"), zone).alias("feature_ts"), "name", "value"
