@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellar.jobs import DEFAULT_ZONE
 from cellar.jobs.common import Tables, output_dir
 from cellar.sources.tables import MESSAGES, table_path
+from cellar.streaming.blend import (
+    DEFAULT_RATIO,
+    DEFAULT_WEIGHT,
+    blend_requests,
+    start_blend,
+    store_affinity_predictor,
+)
 from cellar.streaming.messages import (
     TOPICS,
     decode_messages as decode,
@@ -91,3 +99,34 @@ SELECT topic, topic_partition, msg_offset, value,
             ELSE 'malformed' END AS reason
 FROM ({_DECODED}) WHERE NOT valid
 """
+
+
+def blend_requests_stream(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = DEFAULT_ZONE,
+    ratio: float = DEFAULT_RATIO,
+    weight: float = DEFAULT_WEIGHT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Blend the recommendation requests of the message stream with a predictor.
+
+    The stream of landed request messages is decoded and, micro-batch by micro-batch,
+    each request's candidates are scored by the users' stored affinity to the items
+    (user-by-item purchase counts ``ub7b`` of the request's day), blended with the
+    upstream scores in arm B and re-ranked. Returns the sink read back: one row per
+    request and candidate.
+    """
+    root = output_dir(spark, out_dir, "blend")
+    predictor = store_affinity_predictor(Tables(spark, data_dir).feature_cells, zone)
+    stream = open_stream(spark, ("rec_request",), source="parquet", path=_landed_messages(data_dir))
+    query = start_blend(stream, predictor, f"{root}/sink", f"{root}/checkpoint", ratio, weight, available_now=True)
+    query.awaitTermination()
+    empty = blend_requests(decode(spark.createDataFrame([], MESSAGES)), predictor, ratio, weight)
+    schema = empty.schema.add("batch_id", "long")
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/sink")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
