@@ -11,6 +11,7 @@ from cellar.functions.time import (
     date_prefix,
     date_to_epoch,
     day_bucket,
+    horizon_flag,
     in_day_window,
     local_date,
     shift_days,
@@ -31,6 +32,7 @@ __all__ = [
     "feature_text",
     "fill_defaults",
     "group_text",
+    "horizon_flag",
     "in_day_window",
     "is_digits",
     "local_date",

@@ -81,6 +81,13 @@ def date_prefix(c: ColumnOrName) -> Column:
     return F.substring(_col(c), 1, 10)
 
 
+def horizon_flag(day: ColumnOrName, date: _dt.date | str, n: int) -> Column:
+    """1 when the ``yyyy-MM-dd`` text ``day`` falls in the ``n`` days ending on ``date``, else 0."""
+    c = _col(day)
+    inside = (c >= F.lit(day_text(date, -(n - 1)))) & (c <= F.lit(day_text(date)))
+    return F.when(inside, F.lit(1)).otherwise(F.lit(0))
+
+
 def _successor(text: str) -> str:
     return text[:-1] + chr(ord(text[-1]) + 1)
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.time import date_prefix, day_text
+from cellar.functions.time import date_prefix, day_text, horizon_flag
 from cellar.operators.joins import live_headers, live_lines
 
 
@@ -31,13 +31,7 @@ def trailing_counts(
     column ``day``; rows later than ``date`` count in none. Output columns are
     ``<prefix><n>``.
     """
-    hi = F.lit(day_text(date))
-    flags = [
-        F.sum(
-            F.when((F.col(day) >= F.lit(day_text(date, -(n - 1)))) & (F.col(day) <= hi), 1).otherwise(0)
-        ).cast("long").alias(f"{prefix}{n}")
-        for n in horizons
-    ]
+    flags = [F.sum(horizon_flag(day, date, n)).cast("long").alias(f"{prefix}{n}") for n in horizons]
     return df.groupBy(*keys).agg(*flags)
 
 

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.time import date_prefix, day_text, in_day_window
+from cellar.functions.time import date_prefix, day_text, horizon_flag, in_day_window
 from cellar.operators.filters import active_rows, complete_items
 
 
@@ -61,6 +61,6 @@ def horizon_flags(header: DataFrame, date: _dt.date | str) -> DataFrame:
         "order_id",
         "buyer_pin",
         day.alias("order_day"),
-        F.when(day >= F.lit(day_text(date, -2)), F.lit(1)).otherwise(F.lit(0)).alias("in_3"),
-        F.lit(1).alias("in_7"),
+        horizon_flag(day, date, 3).alias("in_3"),
+        horizon_flag(day, date, 7).alias("in_7"),
     )

@@ -13,6 +13,7 @@ on (bounded by the range), then features are resolved per day, item and name.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,26 +47,35 @@ def _feature_value(column: str, kind: str) -> Column:
     return F.when(text_present(c), c)
 
 
-def candidate_features() -> Column:
-    """All ten item features of a row as ``array<struct<name, value>>``; absent ones hold null.
+def candidate_features(spec: Sequence[tuple[str, str, str]] = ITEM_FEATURES) -> Column:
+    """Features of a row as ``array<struct<name, value>>``; absent ones hold null.
 
-    Callers explode the array and keep non-null values, which stays inside generated
-    code (a lambda ``filter`` over the array would not).
+    ``spec`` lists (name, column, kind) with kind ``text`` (absent when null, ``''`` or
+    ``'NULL'``), ``number`` (absent when null or -1) or ``list`` (a bracketed list,
+    unwrapped). Callers explode the array and keep non-null values, which stays inside
+    generated code (a lambda ``filter`` over the array would not).
     """
     entries = [
         F.struct(F.lit(name).alias("name"), _feature_value(col, kind).alias("value"))
-        for name, col, kind in ITEM_FEATURES
+        for name, col, kind in spec
     ]
     return F.array(*entries)
 
 
+def sparse_features(
+    df: DataFrame, spec: Sequence[tuple[str, str, str]], keys: Sequence[str]
+) -> DataFrame:
+    """One row per input row and present feature: ``keys``, ``name``, ``value``."""
+    return _present(df.select(*keys, F.inline(candidate_features(spec))))
+
+
 def _present(df: DataFrame) -> DataFrame:
     return df.where(F.col("value").isNotNull())
 
 
 def sparse_item_features(items: DataFrame) -> DataFrame:
     """One row per valid item version and present feature: ``id, start_date, name, value``."""
-    return _present(valid_ids(items).select("id", "start_date", F.inline(candidate_features())))
+    return sparse_features(valid_ids(items), ITEM_FEATURES, ["id", "start_date"])
 
 
 def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFrame:
