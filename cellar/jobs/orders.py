@@ -1,6 +1,6 @@
 """Jobs over the order tables: windows, joins, trailing counts and purchase counts.
 
-Reference SQL constants (DuckDB dialect, input tables as views under their names)
+DuckDB SQL constants (input tables as views under their names)
 state what the jobs return for the default run date and zone; the tests compare the
 two.
 """

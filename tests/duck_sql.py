@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a sample-table folder and compare row multisets."""
+"""Run DuckDB SQL over a sample-table folder and compare row multisets."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cellar.plans.purchases import PURCHASE_COUNTS_SCHEMA
 
-from reference import multiset
+from duck_sql import multiset
 
 HEADER = "order_id string, buyer_pin string, order_start_time string, dp string, yn int"
 LINE = "order_id bigint, sku_id bigint, sku_num int, create_time string, dp string, yn int"

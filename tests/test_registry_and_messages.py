@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellar.sources.registry import FeatureRegistry, NameClashError, name_clashes
 from cellar.streaming.messages import decode_messages, message_stream, quarantine_reason, start_sink
 
-from reference import multiset
+from duck_sql import multiset
 
 DESCRIPTORS = "vwName string, description string, user string, date string"
 MESSAGES = "topic string, topic_partition int, msg_offset bigint, msg_time timestamp, value string"

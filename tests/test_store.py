@@ -15,7 +15,7 @@ from cellar.operators.cells import changed_since, kind_groups, latest_cells, ord
 from cellar.operators.lookups import attach_groups, item_lookup
 from cellar.sources.store import FeatureStore
 
-from reference import multiset
+from duck_sql import multiset
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 DAY = 1710950400  # 2024-03-21 00:00 in Asia/Shanghai
