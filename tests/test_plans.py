@@ -77,3 +77,43 @@ def test_store_wide_jobs_stay_in_the_jvm(spark, small_dir):
         examples.assemble_examples(spark, small_dir),
     ):
         _assert_jvm_only(plan_text(df))
+
+
+def test_adaptive_execution_splits_a_hot_item(spark):
+    from pyspark.sql import functions as F
+
+    from cellar.operators.lookups import attach_groups, item_lookup
+
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        day = 1710950400
+        # A third of the labels name one item.
+        labels = spark.range(60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("sku"),
+            (F.lit(day) + (F.col("id") % 2) * 86400).alias("ts"),
+        )
+        cells = spark.range(500).select(
+            F.lit("item").alias("kind"), F.lit(None).cast("string").alias("user_id"), F.col("id").alias("item_id"),
+            F.lit(None).cast("int").alias("attr_cate"), F.lit(None).cast("long").alias("attr_id"),
+            F.lit(day).cast("long").alias("feature_ts"), F.lit("a").alias("name"),
+            F.col("id").cast("string").alias("value"), F.current_timestamp().alias("written_at"),
+        )
+        out = attach_groups(labels, cells, [item_lookup("sku", "g")], F.col("ts"))
+        rows = out.collect()
+        assert len(rows) == 60000
+        assert "SortMergeJoin(skew=true)" in plan_text(out)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
