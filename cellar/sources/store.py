@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.time import day_text, local_date
+from cellar.functions.time import date_to_epoch, day_text, local_date
 from cellar.operators.cells import KIND_KEYS, KINDS, latest_cells
 from cellar.sources.tables import FEATURE_CELLS
 
@@ -135,18 +135,19 @@ class FeatureStore:
             b = self.base.select(*CELL_COLUMNS)
             if kinds:
                 b = b.where(F.col("kind").isin(*kinds))
-            if first_day is not None or last_day is not None:
-                day = F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd")
-                if first_day is not None:
-                    b = b.where(day >= F.lit(day_text(first_day)))
-                if last_day is not None:
-                    b = b.where(day <= F.lit(day_text(last_day)))
             parts.append(b)
         if not parts:
             return self.spark.createDataFrame([], FEATURE_CELLS)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        # Key days as a key-time range: local midnights of the first day and of the day
+        # after the last one. Both bounds fold to constants, so the range reaches the
+        # Parquet reader of the store's files and of the base table alike.
+        if first_day is not None:
+            out = out.where(F.col("feature_ts") >= date_to_epoch(F.lit(day_text(first_day)), self.zone))
+        if last_day is not None:
+            out = out.where(F.col("feature_ts") < date_to_epoch(F.lit(day_text(last_day, 1)), self.zone))
         if names:
             out = out.where(F.col("name").isin(*names))
         return out
