@@ -22,6 +22,7 @@ from cellar.functions.text import unwrap_list
 from cellar.functions.time import as_date, date_to_epoch, day_text
 from cellar.functions.values import number_present, text_present
 from cellar.operators.filters import snapshot_as_of, valid_ids
+from cellar.plans.purchases import canonical_day, run_day_list
 
 # (feature name, item column, kind of value) in name order.
 ITEM_FEATURES = (
@@ -92,22 +93,24 @@ def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFram
     )
 
 
-def _valid_days(start: Column, end: Column, first: str, last: str) -> Column:
-    """Run days (dates) in ``[first, last]`` with ``start <= day < end`` as ``yyyy-MM-dd`` text."""
-    sd = F.try_to_date(start, "yyyy-MM-dd")
-    ed = F.try_to_date(end, "yyyy-MM-dd")
-    canonical = (F.date_format(sd, "yyyy-MM-dd") == start) & (F.date_format(ed, "yyyy-MM-dd") == end)
+def _valid_days(sd: Column, ed: Column, first: str, last: str) -> tuple[Column, Column]:
+    """Candidate run days (dates) of a version valid from date ``sd`` to date ``ed``
+    (null when the text was not a canonical date), and whether both were canonical.
+
+    For canonical dates the candidates are exactly the run days in ``[first, last]`` with
+    ``start <= day < end``; otherwise every run day of the range, which
+    ``_valid_on`` filters by text.
+    """
+    canonical = sd.isNotNull() & ed.isNotNull()
     lo = F.greatest(sd, F.lit(first).cast("date"))
     hi = F.least(F.date_sub(ed, 1), F.lit(last).cast("date"))
-    fast = F.when(lo <= hi, F.sequence(lo, hi))
-    fast = F.coalesce(fast, F.array().cast("array<date>"))
-    n = (as_date(last) - as_date(first)).days
-    literal = F.array(
-        *[F.struct(F.lit(day_text(first, i)).alias("t"), F.lit(as_date(first) + _dt.timedelta(days=i)).alias("d"))
-          for i in range(n + 1)]
-    )
-    slow = F.transform(F.filter(literal, lambda x: (start <= x["t"]) & (x["t"] < end)), lambda x: x["d"])
-    return F.when(F.coalesce(canonical, F.lit(False)), fast).otherwise(slow)
+    fast = F.coalesce(F.when(lo <= hi, F.sequence(lo, hi)), F.array().cast("array<date>"))
+    return F.when(canonical, fast).otherwise(run_day_list(first, last)), canonical
+
+
+def _valid_on(canonical: Column, day: Column, start: Column, end: Column) -> Column:
+    d_text = F.date_format(day, "yyyy-MM-dd")
+    return canonical | F.coalesce((start <= d_text) & (d_text < end), F.lit(False))
 
 
 def item_profiles_by_day(
@@ -135,11 +138,19 @@ def item_profiles_by_day(
     # adaptive execution coalesce it.
     parts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     versions = versions.repartition(parts, "item_id")
-    dated = versions.select(
+    # Parse the validity texts once in a projection; a generator would re-evaluate them.
+    parsed = versions.select(
+        "*", canonical_day(F.col("start_date")).alias("_sd"), canonical_day(F.col("end_date")).alias("_ed")
+    )
+    days, canonical = _valid_days(F.col("_sd"), F.col("_ed"), first, last)
+    dated = parsed.select(
         "item_id",
-        F.explode(_valid_days(F.col("start_date"), F.col("end_date"), first, last)).alias("_day"),
+        "start_date",
+        "end_date",
+        canonical.alias("_canon"),
+        F.explode(days).alias("_day"),
         candidate_features().alias("_f"),
-    )
+    ).where(_valid_on(F.col("_canon"), F.col("_day"), F.col("start_date"), F.col("end_date")))
     cells = _present(dated.select("item_id", "_day", F.inline("_f")))
     resolved = cells.groupBy("item_id", "_day", "name").agg(F.max("value").alias("value"))
     return resolved.select(

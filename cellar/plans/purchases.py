@@ -46,44 +46,45 @@ WINDOW_DAYS = 7  # the long horizon: a line counts for the run days D..D+6 after
 SHORT_DAYS = 3  # the short horizon
 
 
-def _canonical_day(text: Column) -> Column:
-    """The date of a ``yyyy-MM-dd`` text when it is written canonically, else null."""
-    d = F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(F.date_format(d, "yyyy-MM-dd") == text, d)
+_DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _run_days(hday: Column, lday: Column, first: str, last: str) -> Column:
-    """Run days (dates) in ``[first, last]`` whose 7-day window holds both day texts.
+def canonical_day(text: Column) -> Column:
+    """The date of a canonical ``yyyy-MM-dd`` text, else null.
 
-    Day ``d`` qualifies when ``d-6 <= hday <= d`` and ``d-6 <= lday <= d`` as text. For
-    canonical dates that is the date range below; other texts are checked against the
-    literal list of run days, which is bounded by the length of the requested range.
+    For such texts, comparing the texts and comparing the dates agree, so date
+    arithmetic can stand in for text comparisons.
+    """
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+
+
+def run_day_list(first: str, last: str) -> Column:
+    """The run days ``[first, last]`` as a literal ``array<date>``."""
+    n = (as_date(last) - as_date(first)).days
+    return F.array(*[F.lit(as_date(first) + _dt.timedelta(days=i)) for i in range(n + 1)])
+
+
+def _run_days(hd: Column, ld: Column, first: str, last: str) -> Column:
+    """Candidate run days (dates) for a header day and a line day.
+
+    When both days are canonical dates this is exactly the run days in ``[first, last]``
+    whose 7-day window holds both; otherwise it is every run day of the range, and
+    ``_in_window`` filters them by text.
     """
-    hd, ld = _canonical_day(hday), _canonical_day(lday)
     start = F.greatest(hd, ld, F.lit(first).cast("date"))
     stop = F.least(
         F.date_add(hd, WINDOW_DAYS - 1), F.date_add(ld, WINDOW_DAYS - 1), F.lit(last).cast("date")
     )
     fast = F.coalesce(F.when(start <= stop, F.sequence(start, stop)), F.array().cast("array<date>"))
-    n = (as_date(last) - as_date(first)).days
-    literal = F.array(
-        *[
-            F.struct(
-                F.lit(day_text(first, i)).alias("t"),
-                F.lit(day_text(first, i - (WINDOW_DAYS - 1))).alias("lo"),
-                F.lit(as_date(first) + _dt.timedelta(days=i)).alias("d"),
-            )
-            for i in range(n + 1)
-        ]
-    )
-    slow = F.transform(
-        F.filter(
-            literal,
-            lambda x: (x["lo"] <= hday) & (hday <= x["t"]) & (x["lo"] <= lday) & (lday <= x["t"]),
-        ),
-        lambda x: x["d"],
-    )
-    return F.when(hd.isNotNull() & ld.isNotNull(), fast).otherwise(slow)
+    return F.when(hd.isNotNull() & ld.isNotNull(), fast).otherwise(run_day_list(first, last))
+
+
+def _in_window(canonical: Column, day: Column, hday: Column, lday: Column) -> Column:
+    """Run day ``day`` has both day texts in its 7-day window (text comparison)."""
+    d_text = F.date_format(day, "yyyy-MM-dd")
+    lo_text = F.date_format(F.date_sub(day, WINDOW_DAYS - 1), "yyyy-MM-dd")
+    by_text = (lo_text <= hday) & (hday <= d_text) & (lo_text <= lday) & (lday <= d_text)
+    return canonical | F.coalesce(by_text, F.lit(False))
 
 
 def purchase_counts_by_day(
@@ -112,12 +113,23 @@ def purchase_counts_by_day(
     pairs = h.join(ln, h["order_id"] == ln["_order_text"])
     if first == last:
         dated = pairs.withColumn("_d", F.lit(as_date(first)))
-        short_lo = F.lit(day_text(first, -(SHORT_DAYS - 1)))
+        in_short = F.col("_hday") >= F.lit(day_text(first, -(SHORT_DAYS - 1)))
     else:
-        dated = pairs.withColumn("_d", F.explode(_run_days(F.col("_hday"), F.col("_lday"), first, last)))
-        short_lo = F.date_format(F.date_sub(F.col("_d"), SHORT_DAYS - 1), "yyyy-MM-dd")
+        # Parse the day texts once in a projection; a generator would re-evaluate them.
+        parsed = pairs.select(
+            "*", canonical_day(F.col("_hday")).alias("_hd"), canonical_day(F.col("_lday")).alias("_ld")
+        )
+        hd, ld = F.col("_hd"), F.col("_ld")
+        days = parsed.select(
+            "*",
+            (hd.isNotNull() & ld.isNotNull()).alias("_canon"),
+            F.explode(_run_days(hd, ld, first, last)).alias("_d"),
+        )
+        dated = days.where(_in_window(F.col("_canon"), F.col("_d"), F.col("_hday"), F.col("_lday")))
+        short_text = F.col("_hday") >= F.date_format(F.date_sub(F.col("_d"), SHORT_DAYS - 1), "yyyy-MM-dd")
+        in_short = F.when(F.col("_canon"), F.col("_hd") >= F.date_sub(F.col("_d"), SHORT_DAYS - 1)).otherwise(short_text)
     per_item = dated.groupBy("_d", "buyer_pin", "_sku_text").agg(
-        F.sum(F.when(F.col("_hday") >= short_lo, 1).otherwise(0)).cast("long").alias("_c3"),
+        F.sum(F.when(in_short, 1).otherwise(0)).cast("long").alias("_c3"),
         F.count(F.lit(1)).alias("_c7"),
     ).withColumn("dt", F.date_format("_d", "yyyy-MM-dd"))
     attrs = complete_items(items).groupBy(

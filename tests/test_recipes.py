@@ -120,3 +120,35 @@ def test_profile_range_equals_day_by_day(spark, small_dir):
         one = item_profiles(items, dt.date(2024, 3, 10) + dt.timedelta(days=i), "Asia/Shanghai")
         union = one if union is None else union.unionByName(one)
     assert multiset(ranged.collect()) == multiset(union.collect())
+
+
+def test_range_handles_day_texts_that_are_not_dates(spark):
+    # Made-up dirty time texts: wrong padding, a non-digit, a leading space.
+    times = ["2024-03-20 10:00:00", "2024-03-2 10:00:00", "2024-03-1:", " 2024-03-19", "2024-03-19", "2024-02-30 01:00"]
+    headers = [(str(i), f"b{i % 2}", t, "ACTIVE", 0) for i, t in enumerate(times)]
+    lines = [(i, 7, 1, t, "ACTIVE", 0) for i, t in enumerate(reversed(times))]
+    h = spark.createDataFrame(headers, HEADER)
+    ln = spark.createDataFrame(lines, LINE)
+    items = spark.createDataFrame([_item("7")], ITEMS)
+    ranged = purchase_counts_by_day(h, ln, items, "2024-03-18", "2024-03-26")
+    union = None
+    for i in range(9):
+        d = (dt.date(2024, 3, 18) + dt.timedelta(days=i)).isoformat()
+        one = purchase_counts(h, ln, items, d).withColumn("dt", F.lit(d))
+        union = one if union is None else union.unionByName(one)
+    assert multiset(ranged.collect()) == multiset(union.collect())
+
+
+def test_profile_range_handles_validity_texts_that_are_not_dates(spark):
+    # Made-up validity texts: unpadded, out of range and open-ended spellings.
+    items = spark.createDataFrame(
+        [_item("1", start="2024-3-05", end="2024-03-20"), _item("2", start="2024-03-10", end="2024-03-3"),
+         _item("3", start="2024-02-30", end="9999-12-31"), _item("4", start="2024-03-12", end="2024-03-14")],
+        ITEMS,
+    )
+    ranged = item_profiles_by_day(items, "2024-03-01", "2024-03-28", "Asia/Shanghai")
+    union = None
+    for i in range(28):
+        one = item_profiles(items, dt.date(2024, 3, 1) + dt.timedelta(days=i), "Asia/Shanghai")
+        union = one if union is None else union.unionByName(one)
+    assert multiset(ranged.collect()) == multiset(union.collect())
