@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellar.operators.cells import KEY_COLUMNS, empty_group, latest_cells, feature_groups
 from cellar.functions.text import example_text
+from cellar.operators.cells import KEY_COLUMNS, empty_group, feature_groups, latest_cells
 from cellar.sources.store import as_cells
 
 KEY_STRUCT = (
@@ -82,6 +82,6 @@ def custom_labels(
     return out.withColumn("vw", example_text(label, "groups"))
 
 
-def keys_array(entries: Sequence) -> "F.Column":
+def keys_array(entries: Sequence[Column]) -> Column:
     """Build a key list column from key structs (see ``KEY_STRUCT``); nulls are dropped."""
     return F.filter(F.array(*entries), lambda k: k.isNotNull())

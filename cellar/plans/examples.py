@@ -113,6 +113,5 @@ def make_examples(
     lookups.append(item_lookup("item_id", "_item"))
     lookups.append(user_lookup("user_id", "_user"))
     ex = assemble_examples(keyed, cells, lookups, F.col("feature_ts"), names)
-    passthrough = [c for c in labels.columns]
-    rendered = render_examples(ex.select(*passthrough, "label", "groups") if "label" not in passthrough else ex.select(*passthrough, "groups"))
-    return rendered
+    columns = list(labels.columns) + ([] if "label" in labels.columns else ["label"])
+    return render_examples(ex.select(*columns, "groups"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.text import unwrap_list
-from cellar.functions.time import as_date, date_to_epoch, day_text
+from cellar.functions.time import date_to_epoch, day_text
 from cellar.functions.values import number_present, text_present
 from cellar.operators.filters import snapshot_as_of, valid_ids
 from cellar.plans.purchases import canonical_day, run_day_list

@@ -12,7 +12,7 @@ submission gives it more than once. The registry is a Parquet table that only gr
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.sources.tables import DESCRIPTORS
@@ -36,7 +36,7 @@ def name_clashes(descriptors: DataFrame) -> DataFrame:
     )
 
 
-def descriptor_json() -> "F.Column":
+def descriptor_json() -> Column:
     """A descriptor as a JSON object with its four keys; null fields become JSON null."""
     return F.to_json(
         F.struct(*[F.col(c) for c in FIELDS]), {"ignoreNullFields": "false"}

@@ -6,12 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cellar.plans.items import item_profiles, item_profiles_by_day, sparse_item_features
-from cellar.plans.purchases import purchase_counts, purchase_counts_by_day
-from cellar.sources.sinks import overwrite_partition, read_partitioned
 from pyspark.sql.types import StructType
 
-from cellar.plans.purchases import PURCHASE_COUNTS_SCHEMA
+from cellar.plans.items import item_profiles, item_profiles_by_day, sparse_item_features
+from cellar.plans.purchases import PURCHASE_COUNTS_SCHEMA, purchase_counts, purchase_counts_by_day
+from cellar.sources.sinks import overwrite_partition, read_partitioned
 
 from duck_sql import multiset
 
