@@ -117,3 +117,24 @@ def test_adaptive_execution_splits_a_hot_item(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_store_scan_can_take_a_runtime_filter_from_the_labels(spark, small_dir):
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    old = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        t = Tables(spark, small_dir)
+        text = plan_text(homepage_examples(t.page_view, t.feature_cells, "2024-03-21", "Asia/Shanghai"))
+        assert "might_contain" in text
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
