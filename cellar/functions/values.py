@@ -58,9 +58,8 @@ def cast_ids_and_values(
     """Turn text ids into 64-bit numbers and numeric values into decimal text.
 
     ``ids`` and ``values`` map an output name to an input column. A text id such as
-    ``'0123'`` gives ``123``; text that is not a number raises, as in ANSI casts, so
-    filter ids first. Null values stay null.
+    ``'0123'`` gives ``123``; text that is not a number gives null. Null values stay null.
     """
-    cols = [F.col(src).cast("long").alias(dst) for dst, src in ids.items()]
+    cols = [F.col(src).try_cast("long").alias(dst) for dst, src in ids.items()]
     cols += [F.col(src).cast("string").alias(dst) for dst, src in values.items()]
     return df.select(*cols)

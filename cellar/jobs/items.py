@@ -72,7 +72,7 @@ def cast_ids_and_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAST_IDS_AND_VALUES_SQL = """
-SELECT CAST(id AS BIGINT) AS item_id, CAST(skuprice AS VARCHAR) AS price_text,
+SELECT TRY_CAST(id AS BIGINT) AS item_id, CAST(skuprice AS VARCHAR) AS price_text,
        CAST(orgcode AS VARCHAR) AS org_text
 FROM item_history WHERE id IS NOT NULL AND id NOT IN ('', 'NULL')
 """
@@ -166,13 +166,13 @@ def item_profiles(
 def _profiles_sql(days: str) -> str:
     return f"""
 WITH days AS ({days})
-SELECT CAST(r.id AS BIGINT) AS item_id,
+SELECT TRY_CAST(r.id AS BIGINT) AS item_id,
        CAST(epoch(timezone('Asia/Shanghai', CAST(CAST(days.x AS DATE) AS TIMESTAMP))) AS BIGINT) AS feature_ts,
        r.name, max(r.value) AS value
 FROM ({_FEATURE_ROWS}) r
 JOIN days ON r.start_date <= strftime(CAST(days.x AS DATE), '%Y-%m-%d')
          AND r.end_date > strftime(CAST(days.x AS DATE), '%Y-%m-%d')
-WHERE r.id IS NOT NULL AND r.id NOT IN ('', 'NULL')
+WHERE r.id IS NOT NULL AND r.id NOT IN ('', 'NULL') AND TRY_CAST(r.id AS BIGINT) IS NOT NULL
 GROUP BY ALL
 """
 

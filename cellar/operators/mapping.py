@@ -67,9 +67,12 @@ def user_features(
 def item_features(
     df: DataFrame, date: _dt.date | str, id: ColumnRef, features: Mapping[str, ColumnRef], zone: str
 ) -> DataFrame:
-    """Each row becomes an item group dated by the run date; text ids become numbers."""
+    """Each row becomes an item group dated by the run date; text ids become numbers.
+
+    An id that is not a number gives a null key, which a store write rejects.
+    """
     return df.select(
-        column_ref(df, id).cast("long").alias("item_id"),
+        column_ref(df, id).try_cast("long").alias("item_id"),
         run_day_ts(date, zone).alias("feature_ts"),
         feature_array(df, features).alias("features"),
     )
@@ -88,7 +91,7 @@ def cross_features(
     return df.select(
         column_ref(df, user).cast("string").alias("user_id"),
         F.lit(int(attr_cate)).alias("attr_cate"),
-        column_ref(df, attr_id).cast("long").alias("attr_id"),
+        column_ref(df, attr_id).try_cast("long").alias("attr_id"),
         run_day_ts(date, zone).alias("feature_ts"),
         feature_array(df, features).alias("features"),
     )
@@ -119,13 +122,13 @@ def label_keys(df: DataFrame, mapping: Mapping, zone: str) -> DataFrame:
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     cols.append(day_bucket(column_ref(df, mapping["timestamp"]), zone).alias("feature_ts"))
-    cols.append(column_ref(df, mapping["item"]).cast("long").alias("item_id"))
+    cols.append(column_ref(df, mapping["item"]).try_cast("long").alias("item_id"))
     cols.append(column_ref(df, mapping["user"]).cast("string").alias("user_id"))
     attrs = list((mapping.get("attrmap") or {}).items())
     for i, (cate, ref) in enumerate(attrs):
         suffix = "" if len(attrs) == 1 else f"_{i}"
         cols.append(F.lit(int(cate)).alias(f"attr_cate{suffix}"))
-        cols.append(column_ref(df, ref).cast("long").alias(f"attr_id{suffix}"))
+        cols.append(column_ref(df, ref).try_cast("long").alias(f"attr_id{suffix}"))
     out = df.select(*cols)
     if "label" not in df.columns:
         out = out.withColumn("label", column_ref(df, mapping["label"]).cast("int"))

@@ -82,11 +82,13 @@ def sparse_item_features(items: DataFrame) -> DataFrame:
 def item_profiles(items: DataFrame, date: _dt.date | str, zone: str) -> DataFrame:
     """Item cells for run day D from the versions valid on D, keyed at local midnight of D.
 
-    ``item_id`` is the id as a number (``'0123'`` is item 123). When several valid
-    versions give an item the same name, the greater value wins.
+    ``item_id`` is the id as a number (``'0123'`` is item 123); a version whose id is
+    not a number cannot key an item cell and is left out. When several valid versions
+    give an item the same name, the greater value wins.
     """
     snap = valid_ids(snapshot_as_of(items, date))
-    cells = _present(snap.select(F.col("id").cast("long").alias("item_id"), F.inline(candidate_features())))
+    keyed = snap.select(F.col("id").try_cast("long").alias("item_id"), F.inline(candidate_features()))
+    cells = _present(keyed.where(F.col("item_id").isNotNull()))
     resolved = cells.groupBy("item_id", "name").agg(F.max("value").alias("value"))
     return resolved.select(
         "item_id", date_to_epoch(F.lit(day_text(date)), zone).alias("feature_ts"), "name", "value"
@@ -123,10 +125,12 @@ def item_profiles_by_day(
     x days x names) are resolved where they are produced and never shuffled.
     """
     first, last = day_text(first_day), day_text(last_day)
-    ranged = valid_ids(items).where((F.col("start_date") <= F.lit(last)) & (F.col("end_date") > F.lit(first)))
+    ranged = valid_ids(items).where(
+        (F.col("start_date") <= F.lit(last)) & (F.col("end_date") > F.lit(first)) & F.col("id").try_cast("long").isNotNull()
+    )
     versions = (
         ranged.select(
-            F.col("id").cast("long").alias("item_id"),
+            F.col("id").try_cast("long").alias("item_id"),
             "start_date",
             "end_date",
             *[c for _, c, _ in ITEM_FEATURES],

@@ -151,3 +151,15 @@ def test_profile_range_handles_validity_texts_that_are_not_dates(spark):
         one = item_profiles(items, dt.date(2024, 3, 1) + dt.timedelta(days=i), "Asia/Shanghai")
         union = one if union is None else union.unionByName(one)
     assert multiset(ranged.collect()) == multiset(union.collect())
+
+
+def test_ids_that_are_not_numbers_cannot_key_items(spark):
+    from cellar.functions.values import cast_ids_and_values
+
+    items = spark.createDataFrame([_item("abc"), _item("0042")], ITEMS)
+    ids = {r["item_id"] for r in item_profiles(items, D, "Asia/Shanghai").collect()}
+    assert ids == {42}
+    ranged = {r["item_id"] for r in item_profiles_by_day(items, _day(0), _day(1), "Asia/Shanghai").collect()}
+    assert ranged == {42}
+    cast = cast_ids_and_values(items, {"item_id": "id"}, {"price_text": "skuprice"}).collect()
+    assert sorted((r["item_id"] is None, r["price_text"]) for r in cast) == [(False, "100"), (True, "100")]
