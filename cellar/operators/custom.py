@@ -52,13 +52,19 @@ def custom_labels(
     current cells (missing keys give empty groups) and the groups come back in key
     order. Output: ``row_id``, ``label``, ``groups`` and the rendered ``vw`` line.
 
-    The key list is exploded, joined once to all current groups and regrouped by the
-    row id; a row's groups are bounded by its own key list.
+    The key list is exploded, joined once to the current groups of the key times it
+    names and regrouped by the row id; a row's groups are bounded by its own key list.
     """
     lab = fn(df).select(row_id, label, F.col(keys).cast(f"array<{KEY_STRUCT}>").alias(keys))
     exploded = lab.select(row_id, label, F.posexplode_outer(keys).alias("_pos", "_key"))
     key_cols = [F.col(f"_key.{c}").alias(f"_k_{c}") for c in KEY_COLUMNS]
     flat = exploded.select(row_id, label, "_pos", *key_cols)
+    # Read the store only for the key times the labels name (one small aggregate).
+    first, last = flat.agg(F.min("_k_feature_ts"), F.max("_k_feature_ts")).first()
+    if first is None:
+        cells = cells.where(F.lit(False))
+    else:
+        cells = cells.where(F.col("feature_ts").between(F.lit(first), F.lit(last)))
     groups = feature_groups(latest_cells(cells))
     right = groups.select(*[F.col(c).alias(f"_g_{c}") for c in KEY_COLUMNS], "features")
     cond = None
