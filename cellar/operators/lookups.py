@@ -126,7 +126,7 @@ def attach_groups(
     day folders are pruned in a ``FeatureStore`` and a ``feature_ts`` range is pushed to
     the Parquet reader, so a day of labels does not scan the store's whole history.
     """
-    out = labels.withColumn("_key_ts", _col(key_ts).cast("long"))
+    out = labels.withColumn("_key_ts", _col(key_ts).try_cast("long"))
     bounds = None
     if bound_key_times:
         zone = cells.zone if isinstance(cells, FeatureStore) else None
@@ -139,7 +139,8 @@ def attach_groups(
         right_names = [f"_r{i}_{k}" for k in store_keys]
         types = {"item_id": "long", "user_id": "string", "attr_id": "long"}
         for n, expr, k in zip(left_names, lk.keys, store_keys):
-            out = out.withColumn(n, expr.cast(types[k]))
+            # A key that does not convert is null and finds an empty group.
+            out = out.withColumn(n, expr.try_cast(types[k]))
         groups = kind_groups(_store_cells(cells, lk.kind, bounds), lk.kind, lk.attr_cate, names)
         right = groups.select(
             *[F.col(k).alias(n) for k, n in zip(store_keys, right_names)],
