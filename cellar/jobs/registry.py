@@ -42,21 +42,31 @@ FROM ({_ACCEPTED})
 """
 
 
-def features_exist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whether the registry holds each feature name used in the store, plus two probes."""
+def features_exist(
+    spark: SparkSession, data_dir: str, extra_names: tuple[str, ...] = (), out_dir: str | None = None
+) -> DataFrame:
+    """Whether the registry holds each feature name used in the store (and any
+    ``extra_names``), compared exactly."""
     reg = _registry(spark, data_dir, out_dir)
     used = Tables(spark, data_dir).feature_cells.select("name")
-    probes = spark.createDataFrame([("zzz",), ("U3B",)], "name string")
-    return reg.features_exist(used.unionByName(probes))
+    if extra_names:
+        used = used.unionByName(spark.createDataFrame([(n,) for n in extra_names], "name string"))
+    return reg.features_exist(used)
 
 
-FEATURES_EXIST_SQL = f"""
+def features_exist_sql(extra_names: tuple[str, ...] = ()) -> str:
+    """DuckDB SQL of ``features_exist`` for the given extra names."""
+    extra = "".join(f" UNION ALL SELECT '{n}'" for n in extra_names)
+    return f"""
 SELECT n.name, r.vwName IS NOT NULL AS "exists"
-FROM (SELECT DISTINCT name FROM (SELECT name FROM feature_cells UNION ALL SELECT 'zzz' UNION ALL SELECT 'U3B')) n
+FROM (SELECT DISTINCT name FROM (SELECT name FROM feature_cells{extra})) n
 LEFT JOIN ({_ACCEPTED}) r ON n.name = r.vwName
 """
 
 
+FEATURES_EXIST_SQL = features_exist_sql()
+
+
 def descriptor_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptor names that cannot be registered: missing, empty or given more than once."""
     return name_clashes(Tables(spark, data_dir).descriptors)
