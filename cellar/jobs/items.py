@@ -198,7 +198,7 @@ def item_profiles_backfill(
     t = Tables(spark, data_dir)
     store = FeatureStore(spark, output_dir(spark, out_dir, "item-store"), zone=zone)
     cells = item_plans.item_profiles_by_day(t.item_history, first_day, last_day, zone)
-    written_at = store.append(cells, kind="item")
+    written_at = store.append(cells, kind="item", many_days=True)
     return (
         store.cells(kinds=["item"], first_day=first_day, last_day=last_day)
         .where(F.col("written_at") == F.lit(written_at))

@@ -162,12 +162,18 @@ class FeatureStore:
         cells: DataFrame,
         written_at: _dt.datetime | None = None,
         kind: str | None = None,
+        many_days: bool = False,
     ) -> _dt.datetime:
         """Append a batch of cells as one write with one write time; returns that time.
 
         ``cells`` has ``name``, ``value``, ``feature_ts`` and the key columns of its kind
         (plus ``kind`` unless given here). Null values are skipped; a cell with an
         unknown kind or a missing key column fails the write.
+
+        ``many_days`` range-partitions the batch by (kind, day, key) before writing, so
+        each task writes one or two day folders instead of every day of the batch: a
+        backfill of many days then writes about one file per task rather than one per
+        task and day. Ranges come from a sample, so a large day is split across tasks.
         """
         ts = written_at or _dt.datetime.now(_dt.timezone.utc)
         rows = as_cells(cells, kind).where(F.col("value").isNotNull())
@@ -182,6 +188,8 @@ class FeatureStore:
             F.lit(ts).cast("timestamp").alias("written_at"),
             F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd").alias("dt"),
         )
+        if many_days:
+            out = out.repartitionByRange("kind", "dt", "item_id", "user_id", "attr_id", "name")
         out.write.mode("append").partitionBy("kind", "dt").parquet(self.path)
         return ts
 
