@@ -112,14 +112,14 @@ def kind_groups(
     their key, ready for an equi-join on it.
     """
     keys = (*KIND_KEYS[kind], "feature_ts")
-    sel = cells.where(F.col("kind") == F.lit(kind))
+    cond = F.col("kind") == F.lit(kind)
     for k in keys:
-        sel = sel.where(F.col(k).isNotNull())
+        cond = cond & F.col(k).isNotNull()
     if attr_cate is not None:
-        sel = sel.where(F.col("attr_cate") == F.lit(attr_cate))
+        cond = cond & (F.col("attr_cate") == F.lit(attr_cate))
     if names:
-        sel = sel.where(F.col("name").isin(*names))
-    sel = sel.select(*keys, "name", "value", "written_at")
+        cond = cond & F.col("name").isin(*names)
+    sel = cells.where(cond).select(*keys, "name", "value", "written_at")
     return feature_groups(_winner(sel, keys), keys)
 
 

@@ -126,36 +126,39 @@ def attach_groups(
     day folders are pruned in a ``FeatureStore`` and a ``feature_ts`` range is pushed to
     the Parquet reader, so a day of labels does not scan the store's whole history.
     """
-    out = labels.withColumn("_key_ts", _col(key_ts).try_cast("long"))
+    types = {"item_id": "long", "user_id": "string", "attr_id": "long"}
+    key_columns = []
+    for i, lk in enumerate(lookups):
+        store_keys = _store_keys(lk)
+        if len(lk.keys) != len(store_keys):
+            raise ValueError(f"{lk.kind} lookup needs keys for {store_keys}")
+        # A key that does not convert is null and finds an empty group.
+        key_columns += [expr.try_cast(types[k]).alias(f"_l{i}_{k}") for expr, k in zip(lk.keys, store_keys)]
+    # All label-side keys in one projection, one join per lookup, one final projection:
+    # few DataFrame steps keep planning cheap however many lookups there are.
+    out = labels.select(
+        [F.col(f"`{c}`") for c in labels.columns] + [_col(key_ts).try_cast("long").alias("_key_ts")] + key_columns
+    )
     bounds = None
     if bound_key_times:
         zone = cells.zone if isinstance(cells, FeatureStore) else None
         bounds = key_time_bounds(out, "_key_ts", zone)
     for i, lk in enumerate(lookups):
         store_keys = _store_keys(lk)
-        if len(lk.keys) != len(store_keys):
-            raise ValueError(f"{lk.kind} lookup needs keys for {store_keys}")
-        left_names = [f"_l{i}_{k}" for k in store_keys]
-        right_names = [f"_r{i}_{k}" for k in store_keys]
-        types = {"item_id": "long", "user_id": "string", "attr_id": "long"}
-        for n, expr, k in zip(left_names, lk.keys, store_keys):
-            # A key that does not convert is null and finds an empty group.
-            out = out.withColumn(n, expr.try_cast(types[k]))
         groups = kind_groups(_store_cells(cells, lk.kind, bounds), lk.kind, lk.attr_cate, names)
         right = groups.select(
-            *[F.col(k).alias(n) for k, n in zip(store_keys, right_names)],
+            *[F.col(k).alias(f"_r{i}_{k}") for k in store_keys],
             F.col("feature_ts").alias(f"_r{i}_ts"),
             F.col("features").alias(f"_r{i}_features"),
         )
         cond = F.col("_key_ts") == F.col(f"_r{i}_ts")
-        for ln, rn in zip(left_names, right_names):
-            cond = cond & (F.col(ln) == F.col(rn))
-        out = (
-            out.join(right, cond, "left")
-            .withColumn(lk.output, F.coalesce(F.col(f"_r{i}_features"), empty_group()))
-            .drop(*left_names, *right_names, f"_r{i}_ts", f"_r{i}_features")
-        )
-    return out.drop("_key_ts")
+        for k in store_keys:
+            cond = cond & (F.col(f"_l{i}_{k}") == F.col(f"_r{i}_{k}"))
+        out = out.join(right, cond, "left")
+    return out.select(
+        [F.col(f"`{c}`") for c in labels.columns]
+        + [F.coalesce(F.col(f"_r{i}_features"), empty_group()).alias(lk.output) for i, lk in enumerate(lookups)]
+    )
 
 
 def assemble_examples(
