@@ -24,6 +24,7 @@ from cellar.operators.mapping import features_from_mapping
 from cellar.plans.examples import homepage_examples
 from cellar.plans.items import item_profiles
 from cellar.plans.purchases import PURCHASE_COUNTS_SCHEMA, brand_affinity, purchase_counts
+from cellar.session import checkpoint_root
 from cellar.sources.sinks import export_lines, overwrite_partition, read_partitioned
 from cellar.sources.store import FeatureStore
 from cellar.sources.tables import sql_source
@@ -71,6 +72,7 @@ def daily_training_set(
     store.append(brand_affinity(day_counts, d, store.zone), kind="cross")
     store.append(item_profiles(tables.item_history, d, store.zone), kind="item")
     examples = homepage_examples(tables.page_view, store, d, store.zone)
+    checkpoint_root(spark)
     examples = examples.checkpoint(eager=True)
     export_lines("vw", examples, f"{examples_root.rstrip('/')}/dt={d}")
     return examples

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.session import checkpoint_root
 from cellar.sources.tables import DESCRIPTORS
 
 FIELDS = ("vwName", "description", "user", "date")
@@ -91,6 +92,7 @@ class FeatureRegistry:
         ``strict`` a submission with any rejection raises after the accepted rows are
         stored, naming the clashing names.
         """
+        checkpoint_root(self.spark)
         reviewed = self.review(descriptors).checkpoint(eager=True)
         reviewed.where("accepted").select(*FIELDS).write.mode("append").parquet(self.path)
         rejected = reviewed.where(~F.col("accepted")).select(*FIELDS, "reason")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.time import date_to_epoch, day_text, local_date
 from cellar.operators.cells import KIND_KEYS, KINDS, latest_cells
+from cellar.session import checkpoint_root
 from cellar.sources.tables import FEATURE_CELLS
 
 CELL_COLUMNS = (
@@ -201,6 +202,7 @@ class FeatureStore:
         files being replaced; the store folder is then overwritten and the base table,
         now folded in, is no longer read.
         """
+        checkpoint_root(self.spark)
         current = latest_cells(self.cells()).select(*CELL_COLUMNS).checkpoint(eager=True)
         out = current.withColumn(
             "dt", F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd")
