@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellar.sources.tables import MESSAGES
 
-TOPICS = ("rec_request", "rec_click", "rec_expose")
+TOPICS = ("rec_request", "rec_click", "rec_expose")  # recommendation requests, clicks and exposures
 DEFAULT_TRIGGER = "100 seconds"  # micro-batch interval of the topic readers
 _JSON_SPACE = "[ \\t\\n\\r]"
 
