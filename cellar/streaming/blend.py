@@ -40,8 +40,12 @@ REQUEST_KEY = ("topic", "topic_partition", "msg_offset")
 
 
 def request_fields(decoded: DataFrame) -> DataFrame:
-    """Valid request messages with their arm field and aligned candidate and score lists."""
-    v = F.try_parse_json(F.col("body"))
+    """Valid request messages with their arm field and aligned candidate and score lists.
+
+    Uses the ``payload`` column of ``decode_messages(..., keep_payload=True)`` when
+    present, else parses the body.
+    """
+    v = F.col("payload") if "payload" in decoded.columns else F.try_parse_json(F.col("body"))
     return decoded.where(F.col("valid") & (F.col("topic") == F.lit("rec_request"))).select(
         *REQUEST_KEY,
         "uid",
@@ -147,7 +151,7 @@ def start_blend(
     Each batch's result goes to ``<sink_path>/batch_id=<n>``, overwritten if the batch
     is replayed after a failure, so the sink holds every batch exactly once.
     """
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, keep_payload=True)
 
     def blend_batch(batch: DataFrame, batch_id: int) -> None:
         result = blend_requests(batch, predictor, ratio, weight)

@@ -44,10 +44,12 @@ def _typed(v: Column, path: str, json_type: str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(field) == F.lit(json_type), F.variant_get(v, path, sql_type))
 
 
-def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_messages(df: DataFrame, value: str = "value", keep_payload: bool = False) -> DataFrame:
     """Add ``prefix``, ``body``, ``valid`` and the payload fields ``uid``, ``sku``, ``ts``, ``slot``.
 
-    Input columns pass through unchanged; one output row per input row.
+    Input columns pass through unchanged; one output row per input row. With
+    ``keep_payload`` the parsed payload is kept as a ``payload`` variant column (null
+    when not valid), so later steps read more fields without parsing again.
     """
     prefix, body = split_line(F.col(value))
     trimmed = F.regexp_replace(body, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "")
@@ -78,6 +80,7 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "body",
         "valid",
         *[F.when(F.col("valid"), expr).alias(name) for name, expr in fields.items()],
+        *([F.when(F.col("valid"), v).alias("payload")] if keep_payload else []),
     )
 
 
