@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keys are compared and bucketed in explicit zones; pin the session zone anyway.
     "spark.sql.session.timeZone": "UTC",
+    # Jobs checkpoint into the shared folder; remove those files once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
