@@ -20,22 +20,27 @@ ITEMS = (
 def _time(rng: random.Random) -> str | None:
     day = dt.date(2024, 3, 10) + dt.timedelta(days=rng.randrange(0, 16))
     return rng.choice([
-        f"{day} 10:00:00", f"{day} 23:59:59.0", day.isoformat(), None, f"{day.isoformat()[:9]}", "2024-03-2:",
+        f"{day} 10:00:00", f"{day} 23:59:59.0", day.isoformat(), f"{day} 08:00:00", f"{day} 12:30:00",
+        f"{day} 18:00:00.0", None, f"{day.isoformat()[:9]}", "2024-03-2:",
     ])
 
 
 def _tables(rng: random.Random):
     headers, lines, items = [], [], []
-    for o in range(120):
-        row = (str(o), rng.choice(["u1", "u2", None, "用户", "x@y"]), _time(rng), rng.choice(["ACTIVE", "HISTORY"]), rng.choice([0, 0, 1]))
+    for o in range(500):
+        row = (str(o), rng.choice(["u1", "u2", None, "用户", "x@y"]), _time(rng), rng.choice(["ACTIVE", "ACTIVE", "HISTORY"]),
+               rng.choice([0, 0, 1]))
         headers += [row] * rng.choice([1, 1, 2])
-        for _ in range(rng.randrange(0, 3)):
-            lines.append((rng.choice([o, o, None, 999]), rng.choice([1, 2, 7, None]), 1, _time(rng), rng.choice(["ACTIVE", "ACTIVE", "HISTORY"]), rng.choice([0, 0, 1])))
+        for _ in range(rng.randrange(1, 4)):
+            lines.append((rng.choice([o, o, o, None, 999]), rng.choice([1, 2, 7, 7, None]), 1, _time(rng),
+                          rng.choice(["ACTIVE", "ACTIVE", "HISTORY"]), rng.choice([0, 0, 1])))
     for sku in ["1", "2", "7", "007", ""]:
+        items.append((sku, "c", "b", 1, 1, 1, 1, 1, 1, "[1 2]", 0, 5, "2020-01-01", "9999-12-31", "ACTIVE"))
         for _ in range(rng.choice([1, 2])):
-            items.append((sku, rng.choice(["c", "", None, "NULL"]), rng.choice(["b", "", None]), 1, 1, 1, 1, 1, 1,
-                          rng.choice(["[1 2]", "[]", "", None]), 0, rng.choice([5, -1, None]), "2020-01-01", "9999-12-31",
-                          rng.choice(["ACTIVE", "ACTIVE", "HISTORY"])))
+            items.append((sku, rng.choice(["c", "c", "c", "", None, "NULL"]), rng.choice(["b", "b", "b", "", None]),
+                          1, 1, 1, 1, 1, 1, rng.choice(["[1 2]", "[1 2]", "[3]", "[]", "", None]), 0,
+                          rng.choice([5, 5, -1, None]), "2020-01-01", "9999-12-31",
+                          rng.choice(["ACTIVE", "ACTIVE", "ACTIVE", "HISTORY"])))
     return headers, lines, items
 
 
