@@ -12,7 +12,7 @@ submission gives it more than once. The registry is a Parquet table that only gr
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.session import checkpoint_root
@@ -66,23 +66,37 @@ class FeatureRegistry:
         Of several rows with one name the first in (description, user, date) order is
         kept, filled-in fields before missing ones, so the choice does not depend on file
         or partition order.
+
+        The winner of each name is found with a ``min`` aggregation (combined map-side, so
+        a name given by very many rows is not gathered in one task) over the ordering
+        fields and a row id, and marked by an equi-join on that unique id. Row ids come
+        from ``monotonically_increasing_id``; ``register`` checkpoints the review, which
+        fixes them.
         """
-        sub = descriptors.select(*FIELDS)
+        sub = descriptors.select(*FIELDS).withColumn("_rid", F.monotonically_increasing_id())
         known = self.entries().select(F.col("vwName").alias("_known")).distinct()
-        rank = F.row_number().over(
-            Window.partitionBy("vwName").orderBy(
-                *[F.col(c).asc_nulls_last() for c in ("description", "user", "date")]
-            )
+        marked = sub.join(known, sub["vwName"] == known["_known"], "left")
+        missing = F.col("vwName").isNull() | (F.col("vwName") == F.lit(""))
+
+        def filled_first(c: str) -> Column:
+            return F.struct(F.col(c).isNull().alias("absent"), F.col(c).alias("v"))
+
+        order = F.struct(
+            *[filled_first(c).alias(c) for c in ("description", "user", "date")], F.col("_rid").alias("rid")
         )
-        marked = sub.join(known, sub["vwName"] == known["_known"], "left").withColumn(
-            "_rank", rank
+        winners = (
+            marked.where(~missing & F.col("_known").isNull())
+            .groupBy("vwName")
+            .agg(F.min(order).alias("_w"))
+            .select(F.col("_w.rid").alias("_win"))
         )
+        flagged = marked.join(winners, marked["_rid"] == winners["_win"], "left")
         reason = (
-            F.when(F.col("vwName").isNull() | (F.col("vwName") == F.lit("")), F.lit("missing name"))
+            F.when(missing, F.lit("missing name"))
             .when(F.col("_known").isNotNull(), F.lit("already registered"))
-            .when(F.col("_rank") > 1, F.lit("duplicate in submission"))
+            .when(F.col("_win").isNull(), F.lit("duplicate in submission"))
         )
-        return marked.select(*FIELDS, reason.isNull().alias("accepted"), reason.alias("reason"))
+        return flagged.select(*FIELDS, reason.isNull().alias("accepted"), reason.alias("reason"))
 
     def register(self, descriptors: DataFrame, strict: bool = False) -> DataFrame:
         """Add the acceptable descriptors and return the rejected rows with their reasons.
