@@ -87,9 +87,12 @@ def blend_requests(
     Output: one row per request and candidate with ``arm``, ``position`` (upstream
     order), ``score``, ``predicted`` (null in arm A), ``blended`` and ``rank`` (1 is
     first). Arm B ranks by ``blended``, ties keeping the upstream order; arm A keeps the
-    upstream order. Ranking is per request, so a window holds one request's candidates.
+    upstream order. Redelivered copies of a request (same topic, partition and offset)
+    are blended once; the copies collapse in a map-side-combined aggregation, so a window
+    holds exactly one request's candidates.
     """
-    rows = candidate_rows(request_fields(decoded), ratio)
+    requests = request_fields(decoded).dropDuplicates(list(REQUEST_KEY))
+    rows = candidate_rows(requests, ratio)
     scored = predictor(rows)
     treat = F.col("arm") == F.lit("B")
     blended = F.when(

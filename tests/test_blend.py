@@ -81,3 +81,12 @@ def test_streamed_blend_equals_batch(spark, scratch):
     streamed = spark.read.parquet(f"{scratch}/sink").drop("batch_id")
     batch = blend_requests(decode_messages(messages), predictor)
     assert sorted(map(tuple, streamed.select(*batch.columns).collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_redelivered_requests_are_blended_once(spark):
+    messages, reqs = _requests(spark)
+    twice = messages.unionByName(messages)
+    predictor = store_affinity_predictor(_cells(spark), "Asia/Shanghai")
+    once = blend_requests(decode_messages(messages), predictor).collect()
+    again = blend_requests(decode_messages(twice), predictor).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, once), key=repr)
