@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators.custom import custom_labels
 from cellar.operators.lookups import attach_groups, cross_lookup, item_lookup, user_lookup
 from cellar.plans.examples import homepage_examples
+from cellar.sources.sinks import export_lines, read_lines
 
 CELLS = (
     "kind string, user_id string, item_id bigint, attr_cate int, attr_id bigint, feature_ts bigint, "
@@ -82,3 +84,14 @@ def test_custom_labels_match_brute_force(spark):
         "r3": "1 " + " ".join([groups[("item", 3)], groups[("item", 1)], groups[("user", "u")]]),
     }
     assert got == want
+
+
+def test_export_refuses_an_existing_folder_and_leaves_it(spark, scratch):
+    lines = spark.createDataFrame([("1 | a x ",), ("0 ",), ("1 | 名 值 ",)], "vw string")
+    folder = f"{scratch}/examples/dt=2024-03-21"
+    export_lines("vw", lines, folder)
+    before = sorted(r["line"] for r in read_lines(spark, folder).collect())
+    assert before == sorted(["1 | a x ", "0 ", "1 | 名 值 "])
+    with pytest.raises(Exception):
+        export_lines("vw", lines.limit(1), folder)
+    assert sorted(r["line"] for r in read_lines(spark, folder).collect()) == before
