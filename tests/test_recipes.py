@@ -163,3 +163,24 @@ def test_ids_that_are_not_numbers_cannot_key_items(spark):
     assert ranged == {42}
     cast = cast_ids_and_values(items, {"item_id": "id"}, {"price_text": "skuprice"}).collect()
     assert sorted((r["item_id"] is None, r["price_text"]) for r in cast) == [(False, "100"), (True, "100")]
+
+
+def test_backfill_clears_empty_days_and_keeps_other_partitions(spark, scratch):
+    from cellar.sources.sinks import overwrite_partitions
+
+    schema = StructType.fromDDL(PURCHASE_COUNTS_SCHEMA)
+    table = f"{scratch}/counts"
+    # Made-up earlier contents: a stale row inside the range and one outside it.
+    stale = [("old", "1", "c", "b", "[1]", 5, 9, 9)]
+    overwrite_partition(spark.createDataFrame(stale, schema), table, dt="2024-03-09", action="buy")
+    overwrite_partition(spark.createDataFrame(stale, schema), table, dt="2024-03-20", action="buy")
+    h = spark.createDataFrame([("1", "b", "2024-03-10 10:00:00", "ACTIVE", 0)], HEADER)
+    ln = spark.createDataFrame([(1, 7, 1, "2024-03-10 10:05:00", "ACTIVE", 0)], LINE)
+    items = spark.createDataFrame([_item("7")], ITEMS)
+    counts = purchase_counts_by_day(h, ln, items, "2024-03-09", "2024-03-11").withColumn("action", F.lit("buy"))
+    expected = [{"dt": d, "action": "buy"} for d in ("2024-03-09", "2024-03-10", "2024-03-11")]
+    overwrite_partitions(counts, table, ["dt", "action"], expected)
+    got = read_partitioned(spark, table, schema, ["dt", "action"]).collect()
+    assert sorted((r["dt"], r["user_id"], r["seven_days"]) for r in got) == [
+        ("2024-03-10", "b", 1), ("2024-03-11", "b", 1), ("2024-03-20", "old", 9),
+    ]
