@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, copies, quality, scoring, sharding, warc
+from cellar.llm import (
+    bpe,
+    copies,
+    decontaminate,
+    language,
+    quality,
+    scoring,
+    secrets,
+    sharding,
+    similar,
+    warc,
+)
 from cellar.session import new_work_dir
 from cellar.sources.tables import read_table
 
@@ -38,6 +49,27 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return placed.withColumn("law", F.lit("key"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of all documents, by text, declared language and source."""
+    docs = read_table(spark, data_dir, "documents")
+    return language.identify_languages(docs, declared_column="lang", host_column="source")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of all pages, by text, declared markup language, address suffix and host."""
+    html = F.coalesce(F.col("html"), F.lit(""))
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id",
+        F.regexp_extract(html, r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z_-]+)""", 1).alias("declared"),
+        F.regexp_extract("url", r"(?i)^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1).alias("host"),
+        F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ").alias("text"),
+    )
+    found = language.identify_languages(
+        pages, "page_id", declared_column="declared", host_column="host"
+    )
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
 def page_archives(spark: SparkSession, data_dir: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Archive all pages and list what the archives hold."""
     path = new_work_dir(spark, "archives")
@@ -56,6 +88,37 @@ def page_archives(spark: SparkSession, data_dir: str, date: str = "2024-01-01T00
     )
 
 
+def document_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All benchmark items that documents have."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontaminate.find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts, and spans as ``kind:start:end``."""
+    known = [name for name, *_ in secrets.PATTERNS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+        )
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of(*known)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return similar.link_similar(read_table(spark, data_dir, "documents"), shingle=4, percent=85)
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a language model that has learned from four folds of five."""
     docs = read_table(spark, data_dir, "documents")
