@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellar.session import new_work_dir
 
@@ -21,6 +22,12 @@ def shared_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A stored table of short rows, marked for a broadcast join if it has at most ``rows``;
+    a larger one is left to a shuffled join."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``size`` bytes, so that what a task builds
     from one slice stays small."""

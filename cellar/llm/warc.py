@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.support import broadcast_if_small, shared_table
+
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 GZIP = b"\x1f\x8b\x08"
@@ -64,9 +66,15 @@ def write_archives(
         F.octet_length(payload).alias("size"),
         base32_sha1(payload).alias("digest"),
     )
+    # Only payloads that occur twice or more; as long as they are few, pages stay where they are.
     originals = (
-        rows.where(F.col("size") >= smallest_revisit).groupBy("digest").agg(F.max("id").alias("original"))
+        rows.where(F.col("size") >= smallest_revisit)
+        .groupBy("digest")
+        .agg(F.max("id").alias("original"), F.min("id").alias("least"))
+        .where("least < original")
+        .select("digest", "original")
     )
+    originals = broadcast_if_small(shared_table(originals, "payloads"))
     revisit = F.col("original").isNotNull() & (F.col("id") != F.col("original"))
 
     def name(column: str) -> Column:
