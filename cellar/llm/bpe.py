@@ -3,16 +3,18 @@
 Merging pairs by rank needs the whole piece of text. The transducer gives the same tokens
 while reading byte by byte, by two facts about BPE. The tokens of a text end in exactly one
 token that may follow the tokens of what comes before it, and whether a token may follow
-another depends on those two alone. So a state holds, for each place where a token still
-being read may have begun, the tokens up to there that aren't certain yet. Tokens that all
-these readings share are certain and are emitted; no token is longer than the vocabulary's
-longest, which bounds the lookahead. States and moves are built when first needed.
+another depends on those two alone. While bytes arrive, the token being read may have begun
+at several places. Tokens that all these readings share are certain and are emitted; no
+token is longer than the vocabulary's longest, which bounds the lookahead.
+
+All readings are followed side by side. The transducer becomes deterministic lazily, piece by
+piece: every piece of text begins and ends in the same state, so its way through, once
+found, is kept as one move that emits its tokens.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -40,38 +42,33 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-class State:
-    """One state: its open readings, the moves known so far, and what ends a piece here."""
-
-    __slots__ = ("readings", "moves", "rest")
-
-    def __init__(self, readings: tuple[tuple[bytes, tuple[int, ...]], ...]) -> None:
-        self.readings = readings
-        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.rest = readings[-1][1][1:]
-
-
-class Transducer:
-    """The transducer of a vocabulary; ``encode`` runs one piece of text through it.
+class Transducer(dict):
+    """The transducer of a vocabulary, as the moves found so far: the tokens of each piece.
 
-    ``max_states`` bounds its memory: beyond it, states are forgotten and built anew.
+    ``most`` bounds the moves and the pairs of tokens kept; beyond it they are found anew.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most: int = 600_000) -> None:
+        super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.max_states = max_states
+        # Every token and beginning of one: twice its id, plus 1 if a longer token begins so;
+        # -1 for what is no token itself.
+        beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.parts = dict.fromkeys(beginnings, -1)
+        self.parts |= {token: 2 * rank + (token in beginnings) for token, rank in ranks.items()}
+        self.window = 8 * max(map(len, ranks))
+        self.most = most
         self.growth: dict[int, tuple[list, list] | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self._restart()
 
-    def _restart(self) -> None:
-        # -1 stands for the start of the piece, after which any token may come.
-        self.start = State(((b"", (-1,)),))
-        self.states = {self.start.readings: self.start}
-        self.pairs.clear()
-        gc.collect()  # states point at each other
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(self) > self.most:
+            self.clear()
+        if len(self.pairs) > self.most:
+            self.pairs.clear()
+        tokens = self[piece] = tuple(self.encode(piece.encode("utf-8", "replace")))
+        return tokens
 
     def _edges(self, token: int) -> tuple[list, list] | None:
         """The parts that stand at the token's left and right end while it is merged, each
@@ -95,13 +92,6 @@ class Transducer:
             self.growth[token] = ends if len(parts) == 1 else None
         return self.growth[token]
 
-    def may_follow(self, before: int, token: int) -> bool:
-        """Whether BPE leaves the two tokens apart when their texts stand side by side."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            known = self.pairs[before, token] = self._stay_apart(before, token)
-        return known
-
     def _stay_apart(self, before: int, token: int) -> bool:
         ends = self._edges(token)
         if ends is None:
@@ -123,40 +113,56 @@ class Transducer:
             else:
                 j += 1
 
-    def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Build the move of a state on a byte: the next state and the tokens now certain."""
-        open_, ended = [], None
-        for begun, tokens in state.readings:
-            begun += bytes((byte,))
-            if ended is None:
-                token = self.ranks.get(begun)
-                if token is not None and self.may_follow(tokens[-1], token):
-                    ended = (*tokens, token)
-            if begun in self.beginnings:
-                open_.append((begun, tokens))
-        readings = [*open_, (b"", ended)]
-        certain = 0
-        for column in zip(*(tokens for _, tokens in readings)):
-            if len(set(column)) > 1:
-                break
-            certain += 1
-        # The last certain token stays as context for the next.
-        key = tuple((begun, tokens[certain - 1 :]) for begun, tokens in readings)
-        after = self.states.get(key)
-        if after is None:
-            after = self.states[key] = State(key)
-        state.moves[byte] = move = (after, ended[1:certain])
-        return move
+    def _read(self, before: int, text: bytes) -> tuple[list, list, list]:
+        """For each end in ``text``, the token that ends there and where it began; and the
+        places where a token still open at the end may have begun. ``before`` is the token
+        that ``text`` comes after, -1 at a piece's start."""
+        known, pairs = self.parts.get, self.pairs
+        last, begun, places = [before], [0], [0]
+        for end in range(1, len(text) + 1):
+            found, at, open_ = None, 0, []
+            for start in places:
+                part = known(text[start:end])
+                if part is None:
+                    continue
+                if part & 1:
+                    open_.append(start)
+                if found is None and part >= 0:
+                    pair = last[start], part >> 1
+                    apart = pairs.get(pair)
+                    if apart is None:
+                        apart = pairs[pair] = self._stay_apart(*pair)
+                    if apart:
+                        found, at = part >> 1, start
+            last.append(found)
+            begun.append(at)
+            # After a certain token, ends that no open reading leads to have no token.
+            places = [*open_, end] if found is not None else open_
+        return last, begun, places
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > self.max_states:
-            self._restart()
-        state, out = self.start, []
-        for byte in piece:
-            state, certain = state.moves.get(byte) or self._move(state, byte)
-            if certain:
-                out += certain
-        return [*out, *state.rest]
+        """The piece's tokens. A long piece gives up its certain tokens along the way."""
+        out: list[int] = []
+        before, window = -1, self.window
+        while True:
+            last, begun, places = self._read(before, piece[:window])
+            certain = len(last) - 1
+            if len(piece) > window:
+                # The last place that the ways to all open readings have in common.
+                while len(set(places)) > 1:
+                    places[places.index(max(places))] = begun[max(places)]
+                certain = places[0]
+                if not certain:
+                    window *= 2
+                    continue
+            way, at = [], certain
+            while at:
+                way.append(last[at])
+                at = begun[at]
+            out += reversed(way)
+            if len(piece) <= window:
+                return out
+            before, piece, window = last[certain], piece[certain:], self.window
 
 
 class Utf8Stream:
@@ -206,7 +212,7 @@ class ByteBpe:
     character that isn't white space always begins a piece of its own.
     """
 
-    def __init__(self, data: bytes, pattern: str = SPLIT_PATTERN, max_words: int = 400_000) -> None:
+    def __init__(self, data: bytes, pattern: str = SPLIT_PATTERN, max_words: int = 300_000) -> None:
         self.transducer = Transducer(read_ranks(data))
         self.tokens = self.transducer.tokens
         self.split = regex.compile(pattern).findall
@@ -214,8 +220,7 @@ class ByteBpe:
         self.max_words = max_words
 
     def _encode_pieces(self, text: str) -> list[int]:
-        encode = self.transducer.encode
-        return [i for piece in self.split(text) for i in encode(piece.encode("utf-8", "replace"))]
+        return [i for piece in self.split(text) for i in self.transducer[piece]]
 
     def encode(self, text: str) -> np.ndarray:
         if len(self.words) > self.max_words:
@@ -257,7 +262,6 @@ def encode_documents(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(shared.value)
-        gc.disable()  # it would walk through all states again and again
         for batch in slices(batches):
             ids = [bpe.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

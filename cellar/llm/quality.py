@@ -8,6 +8,7 @@ labelled texts that neither dictionary has seen.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -62,26 +63,32 @@ class CompressionClassifier:
 
 
 def fit_classifier(
-    labelled: DataFrame, texts_per_class: int = 3000, longest: int = 20_000, dictionary_size: int = 1 << 15
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_class: int = 3000,
+    longest: int = 20_000,
+    dictionary_size: int = 1 << 15,
 ) -> CompressionClassifier:
-    """Fit on ``doc_id, text, label`` (1 good, 0 bad; other rows are left out).
+    """Fit on ``docs`` (``doc_id, text``) by ``labels`` (``doc_id, label``: 1 good, 0 bad).
 
-    Both classes give up to ``texts_per_class`` texts of up to ``longest`` characters, chosen
-    by a hash of the id, which bounds what comes to the driver. Half of them, in turn, build
-    the dictionaries and half calibrate. Without any text of one class all scores are 0.5.
+    Each class gives ``texts_per_class`` labelled ids, chosen by a hash, and of their texts
+    those of up to ``longest`` characters, which bounds what comes to the driver. Half of them,
+    in turn, build the dictionaries and half calibrate. Without any text of one class all
+    scores are 0.5.
     """
-    usable = labelled.where(F.length("text").between(1, longest))
-    by_class = [
-        [
-            row.text.encode("utf-8", "replace")
-            for row in usable.where(F.col("label") == label)
-            .orderBy(F.xxhash64("doc_id"), "text")
-            .limit(texts_per_class)
-            .select("text")
-            .collect()
-        ]
+    chosen = [
+        labels.where(F.col("label") == label)
+        .select("doc_id", "label")
+        .distinct()
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(texts_per_class)
         for label in (1, 0)
     ]
+    usable = docs.select("doc_id", "text").where(F.length("text").between(1, longest))
+    # At most twice `texts_per_class` short rows, so every task can have them all.
+    rows = usable.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().to_pylist()
+    rows.sort(key=lambda r: (hashlib.md5(str(r["doc_id"]).encode()).digest(), r["text"]))
+    by_class = [[r["text"].encode("utf-8", "replace") for r in rows if r["label"] == label] for label in (1, 0)]
     if not all(by_class):
         return CompressionClassifier(b"", b"")
     model = CompressionClassifier(*(_dictionary(texts[::2], dictionary_size) for texts in by_class))

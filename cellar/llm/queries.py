@@ -141,10 +141,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 3) == 1
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("quality").alias("label")), "doc_id"
-    )
-    scored = quality.score_quality(docs, quality.fit_classifier(labelled))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.fit_classifier(docs, labels))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -42,7 +42,8 @@ def made_up_texts(n: int) -> list[str]:
 
 def test_same_ids_as_the_reference_library(ranks, reference):
     bpe = ByteBpe(ranks, max_words=500)
-    bpe.transducer.max_states = 3000  # so that both are forgotten along the way
+    bpe.transducer.most = 300  # so that both are forgotten along the way
+    bpe.transducer.window = 24  # so that tokens are emitted before a piece ends
     for text in made_up_texts(6000):
         ids = bpe.encode(text).tolist()
         assert ids == reference.encode_ordinary(text), repr(text)

@@ -18,10 +18,12 @@ def test_held_out_accuracy(spark, data_root):
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None, 9), (2, "", 9), (3, "a b" * 50_000, 9), (3, "a b" * 50_000, 9), (None, "x", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
-    labelled = spark.createDataFrame([(1, "good", 1), (2, "good too", 1)], "doc_id long, text string, label int")
-    scored = score_quality(docs, fit_classifier(labelled)).collect()
+    texts = spark.createDataFrame(
+        [(1, "good"), (2, "good too"), (3, "!!! $$$"), (4, "### !!!"), (5, None)], "doc_id long, text string"
+    )
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (1, None)], "doc_id long, label int")
+    scored = score_quality(docs, fit_classifier(texts, labels.where("label = 1"))).collect()
     assert sorted(str(r.doc_id) for r in scored) == ["1", "2", "3", "3", "None"]
     assert {r.score for r in scored} == {0.5}
-    more = spark.createDataFrame([(3, "!!! $$$", 0), (4, "### !!!", 0), (5, None, 0)], labelled.schema)
-    scored = score_quality(docs, fit_classifier(labelled.union(more))).collect()
+    scored = score_quality(docs, fit_classifier(texts, labels)).collect()
     assert len(scored) == 5 and all(0 <= r.score <= 1 for r in scored)
