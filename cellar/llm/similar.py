@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import components, mixed, shingle_sets
-from cellar.llm.support import shared_table, slices
+from cellar.llm.support import broadcast_if_small, shared_table, slices
 
 BLOCK = 1024  # sets in a block of a tile
 SIGNATURES = "doc_id long, size int, print1 long, print2 long, keys array<long>, bitmap binary"
@@ -110,8 +110,11 @@ def _signatures(docs: DataFrame, shingle: int, percent: int, frequent: np.ndarra
     return docs.mapInArrow(sign, SIGNATURES)
 
 
-def _proved(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
+def _proved(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of the stored pairs ``a, b`` whose sets are similar enough."""
+    involved = shared_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = shared_table(texts, "texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -125,6 +128,29 @@ def _proved(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     return joined.mapInArrow(prove, "a long, b long")
 
 
+def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that their bitmaps don't rule out."""
+
+    def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            close = []
+            for size_a, size_b, a, b in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                a, b = (np.frombuffer(x, np.uint8)[None] for x in (a, b))
+                width = min(a.shape[1], b.shape[1])
+                apart = int(np.bitwise_count(folded_to(a, width) ^ folded_to(b, width)).sum())
+                shared = min((size_a + size_b - apart) // 2, size_a, size_b)
+                close.append(100 * shared >= percent * (size_a + size_b - shared))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    for end in "a", "b":
+        one = bitmaps.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"), F.col("bitmap").alias(f"map_{end}"))
+        pairs = pairs.join(one, end)
+    # Sizes alone rule out most pairs that share but a passage.
+    fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    pairs = pairs.where(fits).select("a", "b", "size_a", "size_b", "map_a", "map_b")
+    return pairs.mapInArrow(bound, "a long, b long").distinct()
+
+
 def _tile_pairs(rows: Iterable[tuple], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a tile's rows ``doc_id, size, component, side, bitmap`` that may be similar."""
     ids, sizes, parts, sides, maps = zip(*rows)
@@ -142,6 +168,22 @@ def _tile_pairs(rows: Iterable[tuple], percent: int) -> Iterator[tuple[np.ndarra
             yield np.full(len(close), ids[i]), ids[close]
 
 
+def _has_new_pair(rows: list[tuple], met: set[tuple[int, int]], percent: int, most: int = 500_000) -> bool:
+    """Whether a small tile has two rows of different components and fitting sizes that the
+    task hasn't met together before. Similar sets share many keys, so most have met."""
+    new = False
+    if len(met) > most:
+        met.clear()
+    for i, (a, size_a, part_a, side_a, _) in enumerate(rows):
+        for b, size_b, part_b, side_b, _ in rows[i + 1 :]:
+            if part_a == part_b or (side_a == side_b != 0):
+                continue
+            if 100 * min(size_a, size_b) >= percent * max(size_a, size_b) and (a, b) not in met:
+                met.add((a, b))
+                new = True
+    return new
+
+
 def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
     """Pairs under one key in different components that their bitmaps don't rule out.
 
@@ -155,12 +197,12 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     # A row meets its own band in tiles (band, i, j), and the band above in tiles where it
     # stands on side 2.
-    own = rows.join(counts.select("key", "band", blocks.alias("blocks")), ["key", "band"])
+    own = rows.join(counts.select("key", "band", "n", blocks.alias("blocks")), ["key", "band"])
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     own = own.withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     fields = ["doc_id", "size", "component", "side", "bitmap"]
-    within = own.withColumn("other", other).select(
+    within = own.where("n > 1").withColumn("other", other).select(
         "key",
         "band",
         F.least("block", "other").alias("i"),
@@ -192,9 +234,12 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, name = [], None
+        met: set[tuple[int, int]] = set()
 
         def pairs(rows: list) -> Iterator[pa.RecordBatch]:
-            for a, b in _tile_pairs(rows, percent) if len(rows) > 1 else ():
+            if len(rows) < 12 and not _has_new_pair(rows, met, percent):
+                return
+            for a, b in _tile_pairs(rows, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
         for batch in batches:
@@ -227,25 +272,25 @@ def link_similar(
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = shared_table(_signatures(texts, shingle, percent, frequent_shingles(texts, shingle)), "signatures")
     same = ["size", "print1", "print2"]
-    sets = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    # One row of each set stands for it; copies have its links.
-    alone = signed.where("doc_id is not null").join(sets, same).where("doc_id = first").dropDuplicates(["doc_id", *same])
+    sets = shared_table(signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "sets")
+    # One row of each set stands for it; its copies have its links.
+    copies = signed.select("doc_id", *same).join(sets, same).where("doc_id > first").select("doc_id", "print1")
+    copies = broadcast_if_small(shared_table(copies, "copies"))
+    alone = signed.where("doc_id is not null and size > 0").join(copies, ["doc_id", "print1"], "left_anti")
     filed = alone.select(F.explode("keys").alias("key"), "doc_id")
     shared = filed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
     filed = shared_table(filed.join(shared.select("key", "lead"), "key"), "filed")
-    involved = filed.select("doc_id").distinct()
-    texts = shared_table(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
     pairs = filed.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = shared_table(_proved(pairs, texts, shingle, percent), "links")
-    parts = shared_table(components(links), "components")
+    pairs = shared_table(_plausible(pairs, alone, percent), "pairs")
+    parts = shared_table(components(_proved(pairs, texts, shingle, percent)), "components")
 
     place = F.coalesce("component", "doc_id")
     placed = filed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", place.alias("component"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = placed.join(mixed_keys.select("key"), "key", "left_semi")
     placed = placed.join(alone.select("doc_id", "size", "bitmap"), "doc_id")
-    more = _proved(_open_pairs(placed, percent), texts, shingle, percent)
+    more = _proved(shared_table(_open_pairs(placed, percent), "pairs"), texts, shingle, percent)
     parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     groups = sets.join(parts.withColumnRenamed("node", "first"), "first", "left")
