@@ -23,8 +23,16 @@ class Tables:
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
-    """The caller's folder, or a fresh one under the shared checkpoint folder."""
-    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, purpose)
+    """The caller's folder, or a fresh one under the shared checkpoint folder.
+
+    A session without a checkpoint folder gets one inside the caller's folder.
+    """
+    if not out_dir:
+        return new_work_dir(spark, purpose)
+    root = out_dir.rstrip("/")
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(f"{root}/_checkpoints")
+    return root
 
 
 def layered_store(spark: SparkSession, data_dir: str, zone: str, out_dir: str | None = None) -> FeatureStore:

@@ -34,6 +34,19 @@ def column_ref(df: DataFrame, ref: ColumnRef) -> Column:
     return F.col(ref)
 
 
+def distinct_names(df: DataFrame) -> DataFrame:
+    """``df`` with every column name that repeats an earlier one made unique, so that each
+    position names one column. Names differ only if they do in lower case."""
+    seen: set[str] = set()
+    names = []
+    for i, name in enumerate(df.columns):
+        while name.lower() in seen:
+            name = f"{name}_{i}"
+        seen.add(name.lower())
+        names.append(name)
+    return df.toDF(*names) if names != df.columns else df
+
+
 def feature_array(df: DataFrame, features: Mapping[str, ColumnRef]) -> Column:
     """The mapped columns as a name-ordered ``array<struct<name, value>>``.
 
@@ -57,6 +70,7 @@ def user_features(
     df: DataFrame, date: _dt.date | str, id: ColumnRef, features: Mapping[str, ColumnRef], zone: str
 ) -> DataFrame:
     """Each row becomes a user group dated by the run date."""
+    df = distinct_names(df)
     return df.select(
         column_ref(df, id).cast("string").alias("user_id"),
         run_day_ts(date, zone).alias("feature_ts"),
@@ -71,6 +85,7 @@ def item_features(
 
     An id that is not a number gives a null key, which a store write rejects.
     """
+    df = distinct_names(df)
     return df.select(
         column_ref(df, id).try_cast("long").alias("item_id"),
         run_day_ts(date, zone).alias("feature_ts"),
@@ -88,6 +103,7 @@ def cross_features(
     zone: str,
 ) -> DataFrame:
     """Each row becomes a user-by-attribute group; the category is a constant."""
+    df = distinct_names(df)
     return df.select(
         column_ref(df, user).cast("string").alias("user_id"),
         F.lit(int(attr_cate)).alias("attr_cate"),
@@ -118,18 +134,21 @@ def label_keys(df: DataFrame, mapping: Mapping, zone: str) -> DataFrame:
     Adds ``feature_ts`` (local midnight of the timestamp, null when it is null),
     ``item_id``, ``user_id`` and, per ``attrmap`` entry in declared order, a cross key:
     ``attr_cate``/``attr_id`` for a single entry, ``attr_cate_<i>``/``attr_id_<i>`` for
-    several. ``label`` is the integer label. The input columns pass through.
+    several. ``label`` is the integer label that the mapping names, or else the input's own.
+    The input columns pass through, except those whose names the added ones take.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    cols.append(day_bucket(column_ref(df, mapping["timestamp"]), zone).alias("feature_ts"))
-    cols.append(column_ref(df, mapping["item"]).try_cast("long").alias("item_id"))
-    cols.append(column_ref(df, mapping["user"]).cast("string").alias("user_id"))
+    df = distinct_names(df)
+    added = {
+        "feature_ts": day_bucket(column_ref(df, mapping["timestamp"]), zone),
+        "item_id": column_ref(df, mapping["item"]).try_cast("long"),
+        "user_id": column_ref(df, mapping["user"]).cast("string"),
+    }
     attrs = list((mapping.get("attrmap") or {}).items())
     for i, (cate, ref) in enumerate(attrs):
         suffix = "" if len(attrs) == 1 else f"_{i}"
-        cols.append(F.lit(int(cate)).alias(f"attr_cate{suffix}"))
-        cols.append(column_ref(df, ref).try_cast("long").alias(f"attr_id{suffix}"))
-    out = df.select(*cols)
-    if "label" not in df.columns:
-        out = out.withColumn("label", column_ref(df, mapping["label"]).cast("int"))
-    return out
+        added[f"attr_cate{suffix}"] = F.lit(int(cate))
+        added[f"attr_id{suffix}"] = column_ref(df, ref).try_cast("long")
+    if "label" in mapping:
+        added["label"] = column_ref(df, mapping["label"]).cast("int")
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in added]
+    return df.select(*kept, *(column.alias(name) for name, column in added.items()))

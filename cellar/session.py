@@ -41,7 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and (sc.master == "local" or sc.master.startswith("local[")):
         # In local mode driver and executors share one machine and one file system.
         root = tempfile.mkdtemp(prefix="cellar-")
     if not root:

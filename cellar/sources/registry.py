@@ -69,11 +69,12 @@ class FeatureRegistry:
 
         The winner of each name is found with a ``min`` aggregation (combined map-side, so
         a name given by very many rows is not gathered in one task) over the ordering
-        fields and a row id, and marked by an equi-join on that unique id. Row ids come
-        from ``monotonically_increasing_id``; ``register`` checkpoints the review, which
-        fixes them.
+        fields and a row id, and marked by an equi-join on that unique id. The numbered rows
+        are checkpointed first, so both sides of that join see the same ids.
         """
-        sub = descriptors.select(*FIELDS).withColumn("_rid", F.monotonically_increasing_id())
+        checkpoint_root(self.spark)
+        numbered = descriptors.select(*FIELDS).withColumn("_rid", F.monotonically_increasing_id())
+        sub = numbered.checkpoint(eager=True)
         known = self.entries().select(F.col("vwName").alias("_known")).distinct()
         marked = sub.join(known, sub["vwName"] == known["_known"], "left")
         missing = F.col("vwName").isNull() | (F.col("vwName") == F.lit(""))
@@ -102,23 +103,28 @@ class FeatureRegistry:
         """Add the acceptable descriptors and return the rejected rows with their reasons.
 
         The review is checkpointed before the append, so the returned rejections
-        describe this submission against the registry as it was before it. With
-        ``strict`` a submission with any rejection raises after the accepted rows are
-        stored, naming the clashing names.
+        describe this submission against the registry as it was before it. They are also
+        added to the table of rejections beside the registry (see :meth:`rejections`). With
+        ``strict`` a submission with any rejection raises after all this is stored; the
+        error tells how many there are and where.
         """
         checkpoint_root(self.spark)
         reviewed = self.review(descriptors).checkpoint(eager=True)
         reviewed.where("accepted").select(*FIELDS).write.mode("append").parquet(self.path)
         rejected = reviewed.where(~F.col("accepted")).select(*FIELDS, "reason")
-        if strict:
-            sample = rejected.select("vwName", "reason").limit(20).collect()
-            if sample:
-                raise NameClashError(
-                    "rejected descriptors: "
-                    + ", ".join(f"{r['vwName']!r} ({r['reason']})" for r in sample)
-                )
+        rejected.write.mode("append").parquet(self.rejections_path)
+        if strict and (count := rejected.count()):
+            raise NameClashError(f"{count} descriptors rejected; {self.rejections_path} lists them all")
         return rejected
 
+    @property
+    def rejections_path(self) -> str:
+        return f"{self.path}-rejected"
+
+    def rejections(self) -> DataFrame:
+        """Every descriptor rejected so far with its reason."""
+        return self.spark.read.schema(f"{DESCRIPTORS}, reason string").parquet(self.rejections_path)
+
     def list_features(self) -> DataFrame:
         """Every registered descriptor with its JSON form."""
         return self.entries().select(*FIELDS, descriptor_json().alias("json"))

@@ -85,6 +85,10 @@ def as_cells(df: DataFrame, kind: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
+# Files that a write adds to one day of a kind, at most.
+FILES_PER_DAY = 16
+
+
 class FeatureStore:
     """Append-only cell store at ``path``, keyed in local days of ``zone``."""
 
@@ -158,12 +162,19 @@ class FeatureStore:
         return latest_cells(self.cells(**filters))
 
     # --------------------------------------------------------------- writes
+    def _next_write_time(self) -> _dt.datetime:
+        now = _dt.datetime.now(_dt.timezone.utc)
+        micros = self.cells().agg(F.unix_micros(F.max("written_at"))).first()[0]
+        if micros is None:
+            return now
+        latest = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+        return max(now, latest + _dt.timedelta(microseconds=1))
+
     def append(
         self,
         cells: DataFrame,
         written_at: _dt.datetime | None = None,
         kind: str | None = None,
-        many_days: bool = False,
     ) -> _dt.datetime:
         """Append a batch of cells as one write with one write time; returns that time.
 
@@ -171,12 +182,13 @@ class FeatureStore:
         (plus ``kind`` unless given here). Null values are skipped; a cell with an
         unknown kind or a missing key column fails the write.
 
-        ``many_days`` range-partitions the batch by (kind, day, key) before writing, so
-        each task writes one or two day folders instead of every day of the batch: a
-        backfill of many days then writes about one file per task rather than one per
-        task and day. Ranges come from a sample, so a large day is split across tasks.
+        The write time is that of the clock, or just after the latest one in the store if
+        that lies ahead of it, so the written values are always the current ones.
+
+        Rows are gathered by kind, day and one of ``FILES_PER_DAY`` groups of keys before
+        writing, so a day gets that many files at most, however many tasks and days there are.
         """
-        ts = written_at or _dt.datetime.now(_dt.timezone.utc)
+        ts = written_at or self._next_write_time()
         rows = as_cells(cells, kind).where(F.col("value").isNotNull())
         checked_kind = F.when(
             F.col("kind").isin(*KINDS) & _valid_key(F.col("kind")), F.col("kind")
@@ -189,15 +201,16 @@ class FeatureStore:
             F.lit(ts).cast("timestamp").alias("written_at"),
             F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd").alias("dt"),
         )
-        if many_days:
-            out = out.repartitionByRange("kind", "dt", "item_id", "user_id", "attr_id", "name")
+        group = F.pmod(F.xxhash64("item_id", "user_id", "attr_id"), F.lit(FILES_PER_DAY))
+        out = out.repartition("kind", "dt", group)
         out.write.mode("append").partitionBy("kind", "dt").parquet(self.path)
         return ts
 
     def compact(self) -> None:
         """Rewrite the store so each cell keeps only its current value.
 
-        Every read returns what it returned before. The resolved cells are first
+        Lookups return what they returned before; writes that are no longer current are gone,
+        also from :func:`changed_since`. The resolved cells are first
         checkpointed to the shared checkpoint folder, which cuts their lineage from the
         files being replaced; the store folder is then overwritten and the base table,
         now folded in, is no longer read.

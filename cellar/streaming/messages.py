@@ -39,6 +39,9 @@ def split_line(value: Column) -> tuple[Column, Column]:
     return prefix, body
 
 
+_MARKER = "end of message"
+
+
 def _typed(v: Column, path: str, json_type: str, sql_type: str) -> Column:
     field = F.variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(field) == F.lit(json_type), F.variant_get(v, path, sql_type))
@@ -52,18 +55,16 @@ def decode_messages(df: DataFrame, value: str = "value", keep_payload: bool = Fa
     when not valid), so later steps read more fields without parsing again.
     """
     prefix, body = split_line(F.col(value))
-    trimmed = F.regexp_replace(body, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "")
+    # Parsers stop at the end of the first value. A marker after the body, read back as the
+    # next element of one list, shows that the body is one value with nothing behind it.
+    listed = F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]'))
     parsed = df.select(
-        "*",
-        prefix.alias("prefix"),
-        body.alias("body"),
-        F.try_parse_json(body).alias("_v"),
-        trimmed.alias("_trimmed"),
-    )
+        "*", prefix.alias("prefix"), body.alias("body"), F.try_parse_json(listed).alias("_list")
+    ).withColumn("_v", F.variant_get("_list", "$[0]", "variant"))
     valid = F.coalesce(
-        F.col("_v").isNotNull()
-        & F.col("_trimmed").startswith("{")
-        & F.col("_trimmed").endswith("}"),
+        F.schema_of_variant("_v").startswith("OBJECT")
+        & (F.try_variant_get("_list", "$[1]", "string") == _MARKER)
+        & F.variant_get("_list", "$[2]", "variant").isNull(),
         F.lit(False),
     )
     v = F.col("_v")
