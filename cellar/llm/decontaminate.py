@@ -22,7 +22,7 @@ from cellar.llm.shingles import ALPHANUMERIC, shingled, word_hashes
 from cellar.llm.support import slices
 
 RADIUS, BLOCKS = 7, 4
-WORDS_AT_ONCE = 1 << 13
+WORDS_AT_ONCE = 1 << 14
 # Window sizes grow by about a sixth; an item is looked for by the largest that it fills.
 LADDER = sorted({*range(1, 9), *(round(8 * 1.17**i) for i in range(60))})
 
@@ -35,12 +35,16 @@ def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
     """For each size the SimHash of every window of so many words: a bit is set where most of
     the window's words have it in their hashes."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), np.int16 if len(words) < 1 << 15 else np.int32)
-    np.cumsum(bits, axis=0, out=sums[1:], dtype=sums.dtype)
+    # A counter for each bit, several of them in one number. Running sums may overflow from a
+    # counter into the next, but their differences are right: no window fills a counter.
+    counter = np.uint8 if max(sizes, default=0) < 256 else np.uint32
+    bits = np.unpackbits(words.view(np.uint8)).astype(counter, copy=False).view(np.uint64)
+    bits = bits.reshape(len(words), -1)
+    sums = np.zeros((len(words) + 1, bits.shape[1]), np.uint64)
+    np.cumsum(bits, axis=0, out=sums[1:])
     for size in sizes:
-        most = sums[size:] - sums[: len(sums) - size] > size // 2
-        yield np.packbits(most, axis=1).view(np.uint64).ravel()
+        counts = (sums[size:] - sums[: len(sums) - size]).view(counter)
+        yield np.packbits((counts > size // 2).ravel()).view(np.uint64)
 
 
 class Items:
@@ -56,6 +60,10 @@ class Items:
         self.new = float(np.log1p(len(ids)))
         self.weights = {s: float(np.log1p(len(ids) / n)) for s, n in holders.items()}
         self.shingles = shingles
+        self.totals = np.array([sum(map(self.weights.get, own)) for own in shingles])
+        self.known = np.array(sorted(self.weights), np.uint64)
+        self.known_weights = np.array([self.weights[s] for s in self.known.tolist()])
+        self.lengths = np.array([len(own) for own in self.words])
         by_size: dict[int, list[int]] = {}
         for i, own in enumerate(self.words):
             if len(own):
@@ -71,23 +79,40 @@ class Items:
             values = (prints.view(np.uint16).reshape(-1, BLOCKS)[:, b, None] ^ flips).ravel()
             order = np.argsort(values, kind="stable")
             starts = np.searchsorted(values[order], np.arange(65537))
-            blocks.append((starts, order // len(flips)))
+            blocks.append((np.diff(starts) > 0, starts, order // len(flips)))
         return items, prints, blocks
 
     def near(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Window starts, and items whose fingerprints lie within the radius of the window's."""
         sizes = [s for s in self.sizes if s <= len(words)]
         for prints, (items, own, blocks) in zip(fingerprints(words, sizes), self.index):
-            for b, (starts, order) in enumerate(blocks):
-                values = prints.view(np.uint16).reshape(-1, BLOCKS)[:, b].astype(np.int32)
+            for b, (filled, starts, order) in enumerate(blocks):
+                values = prints.view(np.uint16).reshape(-1, BLOCKS)[:, b]
+                hit = np.flatnonzero(filled.take(values, mode="clip"))
+                values = values[hit].astype(np.int32)
                 n = starts[values + 1] - starts[values]
-                hit = np.flatnonzero(n)
-                n = n[hit]
-                at = np.repeat(starts[values[hit]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at = np.repeat(starts[values] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 window, item = np.repeat(hit, n), order[at]
                 close = np.bitwise_count(prints[window] ^ own[item]) <= RADIUS
                 yield window[close], items[item[close]]
 
+    def candidates(self, words: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """Each window start and item that :meth:`near` finds, but for windows that hold too
+        little weight in shingles of items to be as similar as ``least``."""
+        found = list(self.near(words))
+        if not sum(len(starts) for starts, _ in found):
+            return
+        starts, items = map(np.concatenate, zip(*found))
+        starts, items = np.divmod(np.unique(starts * len(self.ids) + items), len(self.ids))
+        runs = shingled(words, self.shingle)
+        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
+        held = np.cumsum([0.0, *np.where(self.known[at] == runs, self.known_weights[at], 0.0)])
+        ends = np.minimum(starts + np.maximum(self.lengths[items] - self.shingle + 1, 0), len(runs))
+        most = held[ends] - held[np.minimum(starts, len(runs))]
+        # Items of fewer words than a shingle have one of their own kind, which isn't summed.
+        fits = (most >= least * self.totals[items] - 1e-6) | (self.lengths[items] < self.shingle)
+        yield from zip(starts[fits].tolist(), items[fits].tolist())
+
     def similarity(self, passage: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of the passage's and the item's shingles."""
         ours, theirs = set(shingled(passage, self.shingle).tolist()), self.shingles[item]
@@ -136,13 +161,14 @@ def _search(docs: DataFrame, items: Items, least: float):
             words, bounds = words_of(batch.column(1).to_pylist())
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for begin in range(0, len(words), WORDS_AT_ONCE):
-                for starts, hits in items.near(words[begin : begin + WORDS_AT_ONCE + reach - 1]):
-                    for start, item in zip((starts + begin).tolist(), hits.tolist()):
-                        text = int(np.searchsorted(bounds, start, "right")) - 1
-                        passage = words[start : min(start + len(items.words[item]), bounds[text + 1])]
-                        value = items.similarity(passage, item), -start
-                        if value[0] >= least and value > best.get((text, item), (0.0, 0)):
-                            best[text, item] = value
+                chunk = words[begin : begin + WORDS_AT_ONCE + reach - 1]
+                for start, item in items.candidates(chunk, least):
+                    start += begin
+                    text = int(np.searchsorted(bounds, start, "right")) - 1
+                    passage = words[start : min(start + len(items.words[item]), bounds[text + 1])]
+                    value = items.similarity(passage, item), -start
+                    if value[0] >= least and value > best.get((text, item), (0.0, 0)):
+                        best[text, item] = value
             rows = [(t, items.ids[i], s, int(-at - bounds[t]), len(items.words[i])) for (t, i), (s, at) in sorted(best.items())]
             if rows:
                 text, *columns = map(list, zip(*rows))
