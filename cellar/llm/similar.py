@@ -3,8 +3,9 @@
 1. Texts with equal shingle sets become one representative.
 2. Two sets that are similar enough share one of their rarest shingles, so each set is filed
    under just so many of these (the prefix). Only keys that two or more sets share matter.
-3. Under each key the first set is compared with all others. In a cluster of near copies
-   that already links most of them.
+3. The first set under a key leads it. Each set is compared with the leader that it shares
+   most keys with, so there is at most one such pair a set, however large a cluster of near
+   copies is. That already links most of the cluster.
 4. What one key still holds of different components is laid out in tiles: blocks of sets of
    one band of sizes. Within a tile, bitmaps (one bit for the parity of the shingles hashed
    to it) bound how much two sets can overlap, and only pairs that may be similar enough go
@@ -145,9 +146,7 @@ def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     for end in "a", "b":
         one = bitmaps.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"), F.col("bitmap").alias(f"map_{end}"))
         pairs = pairs.join(one, end)
-    # Sizes alone rule out most pairs that share but a passage.
-    fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    pairs = pairs.where(fits).select("a", "b", "size_a", "size_b", "map_a", "map_b")
+    pairs = pairs.select("a", "b", "size_a", "size_b", "map_a", "map_b")
     return pairs.mapInArrow(bound, "a long, b long").distinct()
 
 
@@ -277,11 +276,16 @@ def link_similar(
     copies = signed.select("doc_id", *same).join(sets, same).where("doc_id > first").select("doc_id", "print1")
     copies = broadcast_if_small(shared_table(copies, "copies"))
     alone = signed.where("doc_id is not null and size > 0").join(copies, ["doc_id", "print1"], "left_anti")
-    filed = alone.select(F.explode("keys").alias("key"), "doc_id")
-    shared = filed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
-    filed = shared_table(filed.join(shared.select("key", "lead"), "key"), "filed")
+    filed = alone.select(F.explode("keys").alias("key"), "doc_id", "size")
+    lead = F.min("doc_id").alias("lead"), F.min_by("size", "doc_id").alias("lead_size")
+    shared = filed.groupBy("key").agg(*lead, F.max("doc_id").alias("last")).where("lead < last")
+    filed = shared_table(filed.join(shared.drop("last"), "key"), "filed")
 
-    pairs = filed.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # Sizes alone rule out most pairs that share but a passage.
+    fits = F.least("size", "lead_size") * 100 >= F.greatest("size", "lead_size") * percent
+    met = filed.where(fits & (F.col("lead") < F.col("doc_id"))).groupBy("doc_id", "lead").agg(F.count("*").alias("n"))
+    most = F.max_by("lead", F.struct("n", -F.col("lead"))).alias("a")
+    pairs = met.groupBy(F.col("doc_id").alias("b")).agg(most).select("a", "b")
     pairs = shared_table(_plausible(pairs, alone, percent), "pairs")
     parts = shared_table(components(_proved(pairs, texts, shingle, percent)), "components")
 
