@@ -6,6 +6,10 @@ of 64 bits apart agree in one of four blocks but for one bit at most, so an inde
 items by block, with each bit flipped in turn, finds all of them. What it finds is compared
 exactly: by the Jaccard similarity of word shingles, in which shingles that few items share
 weigh more.
+
+A few edits can move a fingerprint further than that. So each item is also filed under so
+many of its rarest shingles that no passage can be similar enough without one of them, and
+where a text has one, the most similar passage around it is sought.
 """
 
 from __future__ import annotations
@@ -48,9 +52,10 @@ def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
 
 
 class Items:
-    """Benchmark items, their shingles' weights, and an index of fingerprints by size."""
+    """Benchmark items, their shingles' weights, and indexes of fingerprints by size and of
+    rare shingles, one of which every passage as similar as ``least`` has."""
 
-    def __init__(self, ids: list, texts: list[str], shingle: int) -> None:
+    def __init__(self, ids: list, texts: list[str], shingle: int, least: float = 0.8) -> None:
         words, bounds = words_of(texts)
         self.shingle = shingle
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -70,6 +75,19 @@ class Items:
                 by_size.setdefault(max(s for s in LADDER if s <= len(own)), []).append(i)
         self.sizes = sorted(by_size)
         self.index = [self._index(size, np.array(by_size[size])) for size in self.sizes]
+        rare = sorted((s, i) for i in range(len(ids)) for s in self._rarest(i, least))
+        self.rare = np.array([s for s, _ in rare], np.uint64)
+        self.rare_items = np.array([i for _, i in rare], np.int64)
+
+    def _rarest(self, item: int, least: float) -> Iterator[int]:
+        """The item's rarest shingles, until the others weigh less than a similar passage shares.
+        Items of fewer words than a shingle have none; their fingerprints find them."""
+        left = self.totals[item] if self.lengths[item] >= self.shingle else 0.0
+        for s in sorted(self.shingles[item], key=lambda s: (-self.weights[s], s)):
+            if left < least * self.totals[item] - 1e-6:
+                break
+            yield s
+            left -= self.weights[s]
 
     def _index(self, size: int, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         prints = np.concatenate([next(fingerprints(self.words[i][:size], [size])) for i in items])
@@ -113,6 +131,59 @@ class Items:
         fits = (most >= least * self.totals[items] - 1e-6) | (self.lengths[items] < self.shingle)
         yield from zip(starts[fits].tolist(), items[fits].tolist())
 
+    def around_rare(self, words: np.ndarray, bounds: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """Start and item of the most similar passages around rare shingles of items, if any is
+        as similar as ``least``. ``bounds`` are those of the texts among the words."""
+        if len(words) < self.shingle or not len(self.rare):
+            return
+        runs = shingled(words, self.shingle)
+        at = np.searchsorted(self.rare, runs)
+        hit = np.flatnonzero(self.rare[np.minimum(at, len(self.rare) - 1)] == runs)
+        text = np.searchsorted(bounds, hit, "right") - 1
+        inside = hit + self.shingle <= bounds[text + 1]
+        hit, text = hit[inside], text[inside]
+        if not len(hit):
+            return
+        n = np.searchsorted(self.rare, runs[hit], "right") - at[hit]
+        item = self.rare_items[np.repeat(at[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        hit, text = np.repeat(hit, n), np.repeat(text, n)
+        # Most hits are chance: too few shingles of any item lie around them.
+        near = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
+        held = np.cumsum([0.0, *np.where(self.known[near] == runs, self.known_weights[near], 0.0)])
+        size = self.lengths[item] - self.shingle + 1
+        around = held[np.minimum(hit + size, len(runs))] - held[np.maximum(hit - size + 1, 0)]
+        fits = around >= least * self.totals[item] - 1e-6
+        hit, text, item, size = hit[fits], text[fits], item[fits], size[fits]
+        order = np.lexsort((hit, item, text))
+        hit, text, item, size = hit[order], text[order], item[order], size[order]
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(hit) >= size[1:])
+        firsts = np.flatnonzero(np.concatenate([[True], apart])[: len(hit)])
+        lasts = np.append(firsts[1:], len(hit)) - 1
+        for a, b in zip(firsts.tolist(), lasts.tolist()):
+            begin, end = bounds[text[a]], bounds[text[a] + 1]
+            first = max(int(begin), int(hit[a] - size[a]) + 1)
+            start = self._most_similar(words[first:end], int(hit[b]) - first, int(item[a]), least)
+            if start is not None:
+                yield first + start, int(item[a])
+
+    def _most_similar(self, words: np.ndarray, last: int, item: int, least: float) -> int | None:
+        """Where the passage most similar to the item starts, from 0 to ``last``."""
+        theirs, length, total = self.shingles[item], int(self.lengths[item]), self.totals[item]
+        runs = shingled(words[: last + length], self.shingle).tolist()
+        held = np.cumsum([0.0, *(self.weights[s] if s in theirs else 0.0 for s in runs)])
+        starts = np.arange(last + 1)
+        ends = np.minimum(starts + length - self.shingle + 1, len(runs))
+        # No passage is more similar than the share of the item's weight that it holds.
+        most = np.round(np.minimum((held[ends] - held[starts]) / total, 1.0), 9)
+        best, place = least - 1e-9, None
+        for start in np.argsort(-most, kind="stable").tolist():
+            if most[start] < best - 1e-9 or (place is not None and most[start] <= best + 1e-9 and start > place):
+                break
+            value = self.similarity(words[start : start + length], item)
+            if value > best or (value == best and place is not None and start < place):
+                best, place = value, start
+        return place
+
     def similarity(self, passage: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of the passage's and the item's shingles."""
         ours, theirs = set(shingled(passage, self.shingle).tolist()), self.shingles[item]
@@ -145,7 +216,7 @@ def find_benchmark_items(
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         rows = part.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
         if rows:
-            items = Items([r.item_id for r in rows], [r.text for r in rows], shingle)
+            items = Items([r.item_id for r in rows], [r.text for r in rows], shingle, least_similarity)
             hits = docs.select(id_column, text_column).mapInArrow(_search(docs, items, least_similarity), result)
             found = hits if passes == 1 else found.union(hits)
     return found
@@ -160,15 +231,16 @@ def _search(docs: DataFrame, items: Items, least: float):
         for batch in slices(batches, 1 << 20):
             words, bounds = words_of(batch.column(1).to_pylist())
             best: dict[tuple[int, int], tuple[float, int]] = {}
+            places = set(items.around_rare(words, bounds, least))
             for begin in range(0, len(words), WORDS_AT_ONCE):
                 chunk = words[begin : begin + WORDS_AT_ONCE + reach - 1]
-                for start, item in items.candidates(chunk, least):
-                    start += begin
-                    text = int(np.searchsorted(bounds, start, "right")) - 1
-                    passage = words[start : min(start + len(items.words[item]), bounds[text + 1])]
-                    value = items.similarity(passage, item), -start
-                    if value[0] >= least and value > best.get((text, item), (0.0, 0)):
-                        best[text, item] = value
+                places.update((begin + start, item) for start, item in items.candidates(chunk, least))
+            for start, item in places:
+                text = int(np.searchsorted(bounds, start, "right")) - 1
+                passage = words[start : min(start + len(items.words[item]), bounds[text + 1])]
+                value = items.similarity(passage, item), -start
+                if value[0] >= least and value > best.get((text, item), (0.0, 0)):
+                    best[text, item] = value
             rows = [(t, items.ids[i], s, int(-at - bounds[t]), len(items.words[i])) for (t, i), (s, at) in sorted(best.items())]
             if rows:
                 text, *columns = map(list, zip(*rows))

@@ -13,6 +13,7 @@ from cellar.llm.decontaminate import (
     fingerprints,
     words_of,
 )
+from cellar.llm.shingles import shingled
 
 
 def test_fingerprints_and_index_equal_brute_force():
@@ -65,3 +66,38 @@ def test_planted_passages(spark):
     assert {r.doc_id for r in left.collect()} == {r[0] for r in rows} - {d for d, _ in planted}
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_edited_passages_equal_brute_force(spark):
+    rng = random.Random(7)
+
+    def words(n: int) -> list[str]:
+        return [f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    phrase = words(9)  # shared by many items, so its shingles weigh less
+    texts = [" ".join(words(rng.randint(12, 140)) + phrase * (i % 3 == 0)) for i in range(40)]
+    items = Items(list(range(40)), texts, 5)
+    rows, want = [], {}
+    for i in range(160):
+        passage = texts[i % 40].split()
+        n = len(passage)
+        # Made-up edits: a run in the middle, the first words, or single words far apart.
+        edited = (range(n // 2, n // 2 + n // 16), range(n // 12), range(n // 4, n, n // 2), range(n - n // 12, n))[i // 40]
+        for at in edited:
+            passage[at] = f"edit{rng.randrange(10**6)}"
+        text = " ".join(words(rng.randint(0, 60)) + passage + words(rng.randint(0, 60)))
+        rows.append((i, text))
+        stream, _ = words_of([text])
+        held = set(shingled(stream, 5).tolist())
+        for item, own in enumerate(items.words):
+            if held.isdisjoint(items.shingles[item]):
+                continue
+            places = [(items.similarity(stream[at : at + len(own)], item), -at) for at in range(len(stream))]
+            if max(places)[0] >= 0.8:
+                want[i, item] = max(places)
+    assert sum(value < 0.9 for value, _ in want.values()) > 40
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == set(want)
+    assert all(abs(r.similarity - want[r.doc_id, r.item_id][0]) < 1e-9 for r in found)
