@@ -2,13 +2,15 @@
 
 The reader checks every record (version line, header, length, closing blank lines, payload
 digest). After a failed check it searches for the next gzip member or version line that
-begins a sound record, goes on from there, and reports the bytes between as a gap.
+begins a sound record, goes on from there, and reports the bytes between as a gap. Of a
+damaged gzip member it searches all that can still be decompressed.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,6 +26,7 @@ END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 GZIP = b"\x1f\x8b\x08"
 BEGINNING = re.compile(rb"WARC/\d\.\d\r?\n|\x1f\x8b\x08")
+PIECE = 1 << 16  # bytes decompressed at once
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -107,7 +110,8 @@ def write_archives(
 
 @dataclass
 class Record:
-    """A sound record, or, when ``problem`` is set, a gap of bytes that none covers."""
+    """A sound record, or, when ``problem`` is set, a gap of bytes that none covers. In a gzip
+    member, both have the member's place."""
 
     position: int
     length: int
@@ -151,31 +155,54 @@ def _sound_record(data: bytes, start: int) -> Record:
     return Record(start, end + len(END) - start, fields, payload)
 
 
+def _inflate(data: bytes, start: int, most: float = math.inf) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` gives up to its end, to damage or to ``most`` bytes,
+    where that is in ``data``, and what is wrong there."""
+    inflate, at, size, plain, problem = zlib.decompressobj(31), start, PIECE, bytearray(), None
+    while at < len(data) and not inflate.eof and len(plain) < most:
+        before = inflate.copy()
+        try:
+            piece = inflate.decompress(data[at : at + size])
+        except zlib.error as e:
+            piece, problem = None, f"gzip member: {e}"
+        if piece is None or len(plain) + len(piece) > most:
+            # Smaller pieces lead up to the very byte.
+            if size == 1:
+                return bytes(plain), at, problem
+            inflate, size = before, size // 2
+            continue
+        plain += piece
+        at = min(at + size, len(data)) - len(inflate.unused_data)
+    return bytes(plain), at, None if inflate.eof else "gzip member without end"
+
+
 def _sound_member(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at ``start``, all of which must be sound, and its end."""
-    inflate = zlib.decompressobj(31)
-    try:
-        plain = inflate.decompress(memoryview(data)[start:])
-    except zlib.error as e:
-        raise Damaged(f"gzip member: {e}") from None
-    if not inflate.eof:
-        raise Damaged("gzip member without end")
-    end = len(data) - len(inflate.unused_data)
-    records, at = [], 0
-    while at < len(plain):
-        record = _sound_record(plain, at)
-        at += record.length
-        record.position, record.length = start, end - start
-        records.append(record)
-    return records, end
+    """The sound records of the gzip member at ``start`` and the gaps between, and where to go
+    on: at its end, or behind the last sound record if the member is damaged."""
+    plain, end, problem = _inflate(data, start)
+    parts = list(_salvage(plain, VERSION))
+    sound = [p for p in parts if not p.problem]
+    if not sound and (parts or problem):
+        raise Damaged(problem or parts[0].problem)
+    if problem:
+        # Damaged bytes may have been read on into the next member.
+        parts = parts[: parts.index(sound[-1]) + 1]
+        end = _inflate(data, start, sound[-1].position + sound[-1].length)[1]
+    for part in parts:
+        part.position, part.length = start, end - start
+    return parts, end
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """All sound records of an archive, plain or of gzip members, and the gaps between."""
+    return _salvage(data, BEGINNING)
+
+
+def _salvage(data: bytes, beginning: re.Pattern) -> Iterator[Record]:
     at, gap, problem = 0, None, ""
     while at < len(data):
         try:
-            if data.startswith(GZIP, at):
+            if beginning is BEGINNING and data.startswith(GZIP, at):
                 records, end = _sound_member(data, at)
             else:
                 records = [_sound_record(data, at)]
@@ -183,7 +210,7 @@ def salvage(data: bytes) -> Iterator[Record]:
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
-            ahead = BEGINNING.search(data, at + 1)
+            ahead = beginning.search(data, at + 1)
             at = ahead.start() if ahead else len(data)
             continue
         if gap is not None:
@@ -196,7 +223,8 @@ def salvage(data: bytes) -> Iterator[Record]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records and gaps of all archive files under ``path``, as ``RECORDS`` names them.
+    """Records and gaps of all archive files under ``path``, as ``RECORDS`` names them. Names
+    that begin with ``_`` or ``.`` are left out, as Spark does everywhere.
 
     A gap has a ``problem`` and no record columns. An empty folder or file gives no rows.
     Each file is read whole by one task, so archives should stay well below 1 GB.
@@ -242,5 +270,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInArrow(read, RECORDS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import os
+import random
 from collections import defaultdict
 
 from cellar.llm.warc import read_archives, salvage, write_archives
@@ -52,6 +54,31 @@ def test_gzip_members():
     assert list(salvage(b"")) == []
 
 
+def test_damage_within_one_member_costs_only_the_damaged_records():
+    rng = random.Random(1)
+    bodies = [rng.randbytes(3000) for _ in range(40)]
+    whole = [record(i, b) for i, b in enumerate(bodies)]
+    # Corrupted on purpose: a record within a sound member, a cut end, and a flipped byte.
+    flipped = b"".join([*whole[:7], whole[7][:-9] + b"stray" + whole[7][-4:], *whole[8:]])
+    parts = list(salvage(gzip.compress(flipped)))
+    assert [p.payload for p in parts if not p.problem] == bodies[:7] + bodies[8:]
+    assert len([p for p in parts if p.problem]) == 1
+    member, after = gzip.compress(b"".join(whole)), gzip.compress(record(99, b"after"))
+    half = len(member) // 2
+    for broken in (member[:half], member[:half] + bytes([member[half] ^ 255]) + member[half + 1 :]):
+        found = [p.payload for p in salvage(broken + after) if not p.problem]
+        assert found[:18] == bodies[:18] and found[-1] == b"after"
+        assert len(found) == len(set(found))
+
+
+def test_all_names_and_folders_are_read(spark, scratch):
+    for name in ("crawl-1.warc.gz", "more/crawl-2.warc.gz"):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(gzip.compress(record(1, name.encode())))
+    assert {bytes(r.payload) for r in read_archives(spark, scratch).collect()} == {b"crawl-1.warc.gz", b"more/crawl-2.warc.gz"}
+
+
 def test_pages_come_back(spark, scratch):
     texts = ["<p>é</p>", None, "", "a\r\n\r\nWARC/1.1\r\nb", "long " * 30_000, "<p>é</p>", "<p>é</p>"]
     rows = [(i, None if i % 3 else f"http://h/{i} x\r\ny", texts[i % 7], "") for i in range(60)]
