@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import ALPHANUMERIC, shingled, word_hashes
-from cellar.llm.support import slices
+from cellar.llm.support import row_key, slices
 
 RADIUS, BLOCKS = 7, 4
 WORDS_AT_ONCE = 1 << 14
@@ -253,7 +253,9 @@ def _search(docs: DataFrame, items: Items, least: float):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the texts that have a benchmark item."""
-    found = find_benchmark_items(docs, benchmark, shingle, least_similarity)
-    found = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """``docs`` without the texts that have a benchmark item. Each row is judged by its own
+    text, also where ids are null or repeated."""
+    rows = docs.withColumn("_row", row_key("text", "doc_id"))
+    found = find_benchmark_items(rows, benchmark, shingle, least_similarity, id_column="_row")
+    found = found.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)

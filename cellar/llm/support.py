@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.session import new_work_dir
@@ -28,6 +28,12 @@ def broadcast_if_small(table: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+def row_key(text: str, *others: str) -> Column:
+    """The columns' values as one string that is never null, the text by its digest. Where ids
+    are missing or repeated, it still tells rows with different values apart."""
+    return F.to_json(F.struct(F.sha2(F.col(text).cast("binary"), 256).alias("digest"), *others))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``size`` bytes, so that what a task builds
     from one slice stays small."""

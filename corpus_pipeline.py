@@ -15,15 +15,17 @@ from cellar.llm.copies import drop_copies
 from cellar.llm.decontaminate import drop_contaminated
 from cellar.llm.language import identify_languages
 from cellar.llm.similar import drop_similar
-from cellar.llm.support import shared_table
+from cellar.llm.support import row_key, shared_table
 from cellar.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents whose text isn't in any known language, empty ones included."""
-    found = identify_languages(docs, declared_column="lang", host_column="source")
-    rejected = found.where(~F.col("accepted")).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    """Leave out documents whose text isn't in any known language, empty ones included. Each
+    row is judged by its own values, also where ids are null or repeated."""
+    rows = docs.withColumn("_row", row_key("text", "doc_id", "lang", "source"))
+    found = identify_languages(rows, "_row", declared_column="lang", host_column="source")
+    rejected = found.where(~F.col("accepted")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,19 @@ def test_stages_keep_columns_and_decide(spark, small_dir):
     assert {1001, 1002} & kept[3] == {1001}
 
 
+def test_rejected_rows_leave_others_with_their_id(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").first().text
+    texts = [r.text for r in docs.where("doc_id < 2").orderBy("doc_id").collect()]
+    languages, items = STAGES[0][1], STAGES[3][1]
+    # Made-up rows without an id or with the same one; the first of each pair is rejected.
+    for stage, bad in ((languages, None), (items, item)):
+        rows = [(None, bad), (None, texts[0]), (5000, bad), (5000, texts[1])]
+        added = spark.createDataFrame([(i, t, "en", "src1", 0) for i, t in rows], docs.schema)
+        left = stage(spark, docs.where("doc_id between 2 and 30").union(added), small_dir)
+        assert {(r.doc_id, r.text) for r in left.where("doc_id is null or doc_id = 5000").collect()} == {rows[1], rows[3]}
+
+
 def test_run(spark, small_dir):
     ranks = rank_file()
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
