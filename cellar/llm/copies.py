@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellar.llm.support import broadcast_if_small, shared_table
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -69,9 +71,18 @@ def group_copies(
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row for each group of equal texts, all columns as they were."""
-    kept = group_copies(docs, id_column, text_column).where("kept")
-    kept = kept.select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest"))
+    """``docs`` with one row for each group of equal texts, all columns as they were.
+
+    A text whose digest occurs once has no copy, so its row stays where it is. Only rows with a
+    repeated digest are compared by :func:`group_copies`.
+    """
     rows = docs.withColumn("_digest", F.sha2(folded(docs[text_column]), 256))
-    same = rows[id_column].eqNullSafe(kept["_keep_id"]) & (rows["_digest"] == kept["_keep_digest"])
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_column, "_digest"]).drop("_digest")
+    repeated = rows.groupBy("_digest").count().where("count > 1").select("_digest")
+    repeated = broadcast_if_small(shared_table(repeated, "repeated"))
+    alone, copied = (rows.join(repeated, "_digest", how) for how in ("left_anti", "left_semi"))
+    copied = shared_table(copied, "copied")
+    kept = group_copies(copied, id_column, text_column).where("kept")
+    kept = kept.select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest"))
+    same = copied[id_column].eqNullSafe(kept["_keep_id"]) & (copied["_digest"] == kept["_keep_digest"])
+    left = copied.join(kept, same, "left_semi").dropDuplicates([id_column, "_digest"])
+    return alone.unionByName(left).select(docs.columns)

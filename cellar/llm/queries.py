@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cellar.llm import (
     bpe,
+    clusters,
     copies,
     decontaminate,
     language,
+    merkle,
+    minhash,
     quality,
     scoring,
     secrets,
@@ -146,3 +149,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all vectors of 64 components around 40 centroids."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their three-word shingles."""
+    return minhash.link_near_copies(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove all documents against the manifest, one fold of five in a lower-cased version that
+    the manifest has to tell from the original."""
+    lowered = F.translate("text", copies.UPPER, copies.UPPER.lower())
+    altered = F.when(fold("doc_id", 5) == 0, lowered).otherwise(F.col("text"))
+    return merkle.prove_rows(read_table(spark, data_dir, "documents"), altered={"text": altered})

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import components, mixed, shingle_sets
@@ -111,7 +111,7 @@ def _signatures(docs: DataFrame, shingle: int, percent: int, frequent: np.ndarra
     return docs.mapInArrow(sign, SIGNATURES)
 
 
-def _proved(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def proved(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the stored pairs ``a, b`` whose sets are similar enough."""
     involved = shared_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -129,7 +129,7 @@ def _proved(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
     return joined.mapInArrow(prove, "a long, b long")
 
 
-def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+def plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` that their bitmaps don't rule out."""
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,10 +183,11 @@ def _has_new_pair(rows: list[tuple], met: set[tuple[int, int]], percent: int, mo
     return new
 
 
-def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
+def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Pairs under one key in different components that their bitmaps don't rule out.
 
-    ``filed`` has ``key, doc_id, size, component, bitmap``. A set of band n may be similar to
+    ``filed`` has ``key, doc_id, size, component``, and ``bitmaps`` has ``doc_id, bitmap``, which
+    only rows that meet another component in their tile are joined with. A set of band n may be similar to
     sets of the bands n and n + 1, so it goes to both; a key's band with many sets is cut
     into blocks, and each two blocks are a tile of their own.
     """
@@ -200,7 +201,7 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     own = own.withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    fields = ["doc_id", "size", "component", "side", "bitmap"]
+    fields = ["doc_id", "size", "component", "side"]
     within = own.where("n > 1").withColumn("other", other).select(
         "key",
         "band",
@@ -210,7 +211,6 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
         "size",
         "component",
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-        "bitmap",
     )
     above = counts.select("key", (F.col("band") - 1).alias("band"), blocks.alias("above"))
     below = counts.select("key", (F.col("band") + 1).alias("band"), blocks.alias("below"))
@@ -225,11 +225,13 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
             F.col(j).alias("j"),
             *("doc_id", "size", "component"),
             F.lit(side).alias("side"),
-            "bitmap",
         )
 
     tiles = within.union(across(above, "block", "other", 1, 0)).union(across(below, "other", "block", 2, -1))
     tile = ["key", "band", "i", "j"]
+    whole = Window.partitionBy(*tile)
+    ends = tiles.withColumns({"first": F.min("component").over(whole), "last": F.max("component").over(whole)})
+    open_tiles = ends.where("first < last").select(*tile, *fields).join(bitmaps.select("doc_id", "bitmap"), "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, name = [], None
@@ -242,7 +244,7 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in (*tile, *fields)]
+            columns = [batch.column(c).to_pylist() for c in (*tile, *fields, "bitmap")]
             for key, *row in zip(zip(*columns[:4]), *columns[4:]):
                 if key != name:
                     yield from pairs(held)
@@ -250,7 +252,7 @@ def _open_pairs(filed: DataFrame, percent: int) -> DataFrame:
                 held.append(row)
         yield from pairs(held)
 
-    return tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long").distinct()
+    return open_tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long").distinct()
 
 
 def link_similar(
@@ -286,15 +288,14 @@ def link_similar(
     met = filed.where(fits & (F.col("lead") < F.col("doc_id"))).groupBy("doc_id", "lead").agg(F.count("*").alias("n"))
     most = F.max_by("lead", F.struct("n", -F.col("lead"))).alias("a")
     pairs = met.groupBy(F.col("doc_id").alias("b")).agg(most).select("a", "b")
-    pairs = shared_table(_plausible(pairs, alone, percent), "pairs")
-    parts = shared_table(components(_proved(pairs, texts, shingle, percent)), "components")
+    pairs = shared_table(plausible(pairs, alone, percent), "pairs")
+    parts = shared_table(components(proved(pairs, texts, shingle, percent)), "components")
 
     place = F.coalesce("component", "doc_id")
-    placed = filed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", place.alias("component"))
+    placed = filed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "size", place.alias("component"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = placed.join(mixed_keys.select("key"), "key", "left_semi")
-    placed = placed.join(alone.select("doc_id", "size", "bitmap"), "doc_id")
-    more = _proved(shared_table(_open_pairs(placed, percent), "pairs"), texts, shingle, percent)
+    more = proved(shared_table(open_pairs(placed, alone, percent), "pairs"), texts, shingle, percent)
     parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     groups = sets.join(parts.withColumnRenamed("node", "first"), "first", "left")
