@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import components, mixed, shingle_sets
-from cellar.llm.similar import bitmap, open_pairs, plausible, proved
+from cellar.llm.similar import bitmap, linked_under_keys, plausible, proved
 from cellar.llm.support import broadcast_if_small, shared_table, slices
 
 BANDS = 32
@@ -140,18 +140,13 @@ def link_near_copies(
     pairs = plausible(edges.groupBy(F.col("doc_id").alias("b")).agg(most).select("a", "b"), alone, percent)
     parts = shared_table(components(proved(shared_table(pairs, "pairs"), texts, shingle, percent)), "components")
 
-    def linked_with(links: DataFrame) -> DataFrame:
-        known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        return shared_table(components(known.union(links)), "components")
-
     apart = _placed(_placed(edges, parts, "doc_id", "x"), parts, "centre", "y").where("x != y")
     pairs = plausible(apart.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), alone, percent)
-    parts = linked_with(proved(shared_table(pairs, "pairs"), texts, shingle, percent))
+    known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = proved(shared_table(pairs, "pairs"), texts, shingle, percent)
+    parts = shared_table(components(known.union(links)), "components")
 
-    placed = _placed(stars.select("key", "doc_id", "size"), parts, "doc_id", "component")
-    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    pairs = open_pairs(placed.join(several.select("key"), "key", "left_semi"), alone, percent)
-    parts = linked_with(proved(shared_table(pairs, "pairs"), texts, shingle, percent))
+    parts = linked_under_keys(stars.select("key", "doc_id", "size"), parts, alone, texts, shingle, percent)
 
     groups = sets.join(parts.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*same, F.coalesce("component", "first").alias("component"))

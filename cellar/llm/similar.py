@@ -9,7 +9,8 @@
 4. What one key still holds of different components is laid out in tiles: blocks of sets of
    one band of sizes. Within a tile, bitmaps (one bit for the parity of the shingles hashed
    to it) bound how much two sets can overlap, and only pairs that may be similar enough go
-   on to the exact intersection of sorted arrays.
+   on to the exact intersection of sorted arrays. At first each set brings only its nearest
+   partner, which joins large groups of near copies by few pairs, and then all that are left.
 
 Links inside one component need no proof, as they would not change the result. All others
 are found: no list of candidates is cut.
@@ -38,8 +39,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """Parities of the hashes in each of 64 to 32768 bins, half as many as hashes or more."""
-    bins = 1 << min(15, max(6, int(len(hashes) // 2).bit_length()))
+    """Parities of the hashes in each of 64 to 131072 bins, four times as many as hashes or more
+    up to that limit: with few hashes a bin, hardly any difference between two sets is lost."""
+    bins = 1 << min(17, max(6, (4 * len(hashes)).bit_length()))
     counts = np.bincount(mixed(hashes.view(np.uint64)) % np.uint64(bins), minlength=bins)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -150,8 +152,9 @@ def plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(bound, "a long, b long").distinct()
 
 
-def _tile_pairs(rows: Iterable[tuple], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile's rows ``doc_id, size, component, side, bitmap`` that may be similar."""
+def _tile_pairs(rows: Iterable[tuple], percent: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a tile's rows ``doc_id, size, component, side, bitmap`` that may be similar; with
+    ``nearest``, only the closest one of each row."""
     ids, sizes, parts, sides, maps = zip(*rows)
     ids, sizes, parts, sides = map(np.array, (ids, sizes, parts, sides))
     width = min(map(len, maps))
@@ -162,7 +165,10 @@ def _tile_pairs(rows: Iterable[tuple], percent: int) -> Iterator[tuple[np.ndarra
         apart = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
         total = sizes[others] + sizes[i]
         shared = np.minimum((total - apart) // 2, np.minimum(sizes[others], sizes[i]))
-        close = others[100 * shared >= percent * (total - shared)]
+        fits = 100 * shared >= percent * (total - shared)
+        close = others[fits]
+        if nearest and len(close):
+            close = close[[np.argmax(shared[fits] / total[fits])]]
         if len(close):
             yield np.full(len(close), ids[i]), ids[close]
 
@@ -183,8 +189,9 @@ def _has_new_pair(rows: list[tuple], met: set[tuple[int, int]], percent: int, mo
     return new
 
 
-def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one key in different components that their bitmaps don't rule out.
+def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs under one key in different components that their bitmaps don't rule out, or with
+    ``nearest`` only the closest one of each row in a tile.
 
     ``filed`` has ``key, doc_id, size, component``, and ``bitmaps`` has ``doc_id, bitmap``, which
     only rows that meet another component in their tile are joined with. A set of band n may be similar to
@@ -240,7 +247,7 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
         def pairs(rows: list) -> Iterator[pa.RecordBatch]:
             if len(rows) < 12 and not _has_new_pair(rows, met, percent):
                 return
-            for a, b in _tile_pairs(rows, percent):
+            for a, b in _tile_pairs(rows, percent, nearest):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
         for batch in batches:
@@ -255,6 +262,31 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     return open_tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long").distinct()
 
 
+def linked_under_keys(
+    filed: DataFrame, parts: DataFrame, bitmaps: DataFrame, texts: DataFrame, shingle: int, percent: int
+) -> DataFrame:
+    """The components ``parts`` with all links added that two texts under one key have.
+
+    ``filed`` has ``key, doc_id, size``. The first pass compares each text with its nearest partner
+    under the key that most texts share with it, so that a group of near copies brings no more
+    pairs than it has texts. The second compares all that the first has left apart.
+    """
+    for nearest in (True, False):
+        placed = filed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = placed.select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        ends = F.min("component").alias("x"), F.max("component").alias("y")
+        several = placed.groupBy("key").agg(*ends, F.count("*").alias("n")).where("x < y")
+        apart = placed.join(several.select("key", "n"), "key")
+        if nearest:
+            fullest = F.max_by("key", F.struct("n", "key")).alias("key")
+            apart = apart.groupBy("doc_id").agg(fullest, *(F.first(c).alias(c) for c in ("size", "component")))
+        apart = apart.select("key", "doc_id", "size", "component")
+        pairs = shared_table(open_pairs(apart, bitmaps, percent, nearest), "pairs")
+        known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        parts = shared_table(components(known.union(proved(pairs, texts, shingle, percent))), "components")
+    return parts
+
+
 def link_similar(
     docs: DataFrame,
     shingle: int = 5,
@@ -291,12 +323,7 @@ def link_similar(
     pairs = shared_table(plausible(pairs, alone, percent), "pairs")
     parts = shared_table(components(proved(pairs, texts, shingle, percent)), "components")
 
-    place = F.coalesce("component", "doc_id")
-    placed = filed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "size", place.alias("component"))
-    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(mixed_keys.select("key"), "key", "left_semi")
-    more = proved(shared_table(open_pairs(placed, alone, percent), "pairs"), texts, shingle, percent)
-    parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    parts = linked_under_keys(filed.select("key", "doc_id", "size"), parts, alone, texts, shingle, percent)
 
     groups = sets.join(parts.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*same, F.coalesce("component", "first").alias("component"))
