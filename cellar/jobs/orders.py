@@ -8,6 +8,8 @@ two.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from cellar.operators import aggregates, filters, joins
 from cellar.operators.mapping import cross_features as map_cross_features
 from cellar.operators.mapping import user_features as map_user_features
 from cellar.plans import purchases
+from cellar.plans.daily import produce_features
+from cellar.sources.catalog import publish_partition
 from cellar.sources.sinks import overwrite_partition as write_partition
 from cellar.sources.sinks import overwrite_partitions, read_partitioned
+from cellar.sources.store import FeatureStore
 
 # ----------------------------------------------------------------- filters
 
@@ -297,8 +302,6 @@ def brand_affinity(
     Builds the run day's purchase-count partition, reads it back, appends the cells to
     a new store and returns the appended cells.
     """
-    from cellar.sources.store import FeatureStore
-
     root = output_dir(spark, out_dir, "brand-affinity")
     counts = purchase_counts(spark, data_dir, run_date, f"{root}/purchase_counts")
     store = FeatureStore(spark, f"{root}/store", zone=zone)
@@ -325,8 +328,6 @@ def user_item_affinity(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store user-by-item purchase counts as cross features ``ub3b`` and ``ub7b``."""
-    from cellar.sources.store import FeatureStore
-
     root = output_dir(spark, out_dir, "user-item-affinity")
     counts = purchase_counts(spark, data_dir, run_date, f"{root}/purchase_counts")
     store = FeatureStore(spark, f"{root}/store", zone=zone)
@@ -352,8 +353,6 @@ def user_purchase_features(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store per-user 3- and 7-day purchase totals as user features ``u3b`` and ``u7b``."""
-    from cellar.sources.store import FeatureStore
-
     root = output_dir(spark, out_dir, "user-purchases")
     counts = purchase_counts(spark, data_dir, run_date, f"{root}/purchase_counts")
     store = FeatureStore(spark, f"{root}/store", zone=zone)
@@ -407,3 +406,109 @@ SELECT user_log_acct AS user_id, {_DAY_TS} AS feature_ts,
 FROM page_view WHERE dt = '2024-03-21' AND user_log_acct IS NOT NULL AND user_log_acct <> ''
 GROUP BY user_log_acct
 """
+
+# ------------------------------------------------- features from a catalog table
+
+CATALOG_TABLE = "daily_purchase_counts"
+
+
+@dataclass(frozen=True)
+class ProduceRun:
+    """One run of the produce step: a query over catalog tables, the kind of its features, and the
+    JSON mapping from positions in its result to key and features. The query may use ``:day``."""
+
+    sql: str
+    kind: str
+    mapping: str
+
+
+def purchase_runs(table: str = CATALOG_TABLE) -> list[ProduceRun]:
+    """The day's purchases per user and item, per user and per item."""
+    known = "user_id IS NOT NULL AND user_id <> ''"
+    day = f"FROM {table} WHERE dt = :day AND action = 'buy'"
+    return [
+        ProduceRun(
+            "SELECT user_id, CAST(sku_id AS BIGINT), sum(three_days), sum(seven_days) "
+            f"{day} AND {known} GROUP BY user_id, sku_id",
+            "cross",
+            '{"attrCate": 1, "user": 0, "attrid": 1, "fIndex": {"ub3b": 2, "ub7b": 3}}',
+        ),
+        ProduceRun(
+            f"SELECT user_id, sum(three_days), sum(seven_days) {day} AND {known} GROUP BY user_id",
+            "user",
+            '{"id": 0, "fIndex": {"u3b": 1, "u7b": 2}}',
+        ),
+        ProduceRun(
+            f"SELECT CAST(sku_id AS BIGINT), sum(three_days), sum(seven_days) {day} GROUP BY sku_id",
+            "item",
+            '{"id": 0, "fIndex": {"i3b": 1, "i7b": 2}}',
+        ),
+    ]
+
+
+def produce_from_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    zone: str = DEFAULT_ZONE,
+    out_dir: str | None = None,
+    table: str = CATALOG_TABLE,
+    runs: Sequence[ProduceRun] | None = None,
+) -> DataFrame:
+    """Publish the day's purchase counts in the catalog, then store features from SQL on them.
+
+    The counts become the partition ``dt=<run_date>, action='buy'`` of ``table``, which is created
+    if it doesn't exist; its other partitions stay. Each of ``runs`` (by default
+    :func:`purchase_runs`) then appends its features, dated the run date, to the store in
+    ``out_dir``. Returns the current cells of the store.
+    """
+    root = output_dir(spark, out_dir, "from-catalog")
+    day = day_text(run_date)
+    publish_partition(_purchase_counts(Tables(spark, data_dir), run_date), table, f"{root}/{table}", dt=day, action="buy")
+    store = FeatureStore(spark, f"{root}/store", zone=zone)
+    for run in purchase_runs(table) if runs is None else runs:
+        args = {"day": day} if ":day" in run.sql else None
+        produce_features(spark, store, day, run.sql, run.kind, run.mapping, args=args)
+    return store.latest().drop("written_at")
+
+
+def _stored_sums_sql(kind: str, key: str, names: tuple[str, str], sums: str) -> str:
+    pairs = zip(names, ("s3", "s7"))
+    return " UNION ALL ".join(
+        f"SELECT '{kind}' AS kind, {key}, {_DAY_TS} AS feature_ts, '{name}' AS name, CAST({column} AS VARCHAR) AS value FROM ({sums})"
+        for name, column in pairs
+    )
+
+
+PRODUCE_FROM_CATALOG_SQL = " UNION ALL ".join(
+    [
+        _stored_sums_sql(
+            "cross",
+            "user_id, CAST(NULL AS BIGINT) AS item_id, 1 AS attr_cate, CAST(sku_id AS BIGINT) AS attr_id",
+            ("ub3b", "ub7b"),
+            _ITEM_SUMS,
+        ),
+        _stored_sums_sql("user", "user_id, NULL, NULL, NULL", ("u3b", "u7b"), _USER_SUMS),
+        _stored_sums_sql(
+            "item",
+            "NULL, CAST(sku_id AS BIGINT), NULL, NULL",
+            ("i3b", "i7b"),
+            f"SELECT sku_id, sum(three_days) AS s3, sum(seven_days) AS s7 FROM ({PURCHASE_COUNTS_SQL}) GROUP BY sku_id",
+        ),
+    ]
+)
+
+
+def purchase_counts_by_day(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-03-01", last_day: str = "2024-03-28"
+) -> DataFrame:
+    """The purchase counts of every day in a range, with the day in ``dt``; nothing is written."""
+    t = Tables(spark, data_dir)
+    counts = purchases.purchase_counts_by_day(t.order_header, t.order_line, t.item_history, first_day, last_day)
+    return counts.select("dt", *purchases.PURCHASE_COUNT_COLUMNS)
+
+
+PURCHASE_COUNTS_BY_DAY_SQL = f"""
+SELECT dt, user_id, sku_id, category_id, brand_id, shop_categories, org_code, three_days, seven_days
+FROM ({PURCHASE_COUNTS_BACKFILL_SQL})
+"""

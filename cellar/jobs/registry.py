@@ -21,6 +21,19 @@ def register_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _registry(spark, data_dir, out_dir).entries()
 
 
+def register_json_descriptors(
+    spark: SparkSession, files: str, out_dir: str | None = None
+) -> DataFrame:
+    """Register the descriptors in the JSON files under the folder ``files`` and return the registry.
+
+    The registry in ``out_dir`` grows by the new names; by default it is a new one. The rejected
+    files are listed with their reasons beside it.
+    """
+    reg = FeatureRegistry(spark, output_dir(spark, out_dir, "registry"))
+    reg.register_files(files)
+    return reg.entries()
+
+
 _ACCEPTED = """
 SELECT vwName, description, "user", date FROM (
   SELECT *, row_number() OVER (PARTITION BY vwName ORDER BY description NULLS LAST, "user" NULLS LAST, date NULLS LAST) AS rn

@@ -11,6 +11,7 @@ becomes dated user, item or cross cells appended to a store.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -30,7 +31,6 @@ from cellar.sources.store import FeatureStore
 from cellar.sources.tables import sql_source
 
 
-
 @dataclass(frozen=True)
 class DailyTables:
     """Inputs of the daily flow."""
@@ -84,15 +84,17 @@ def produce_features(
     date: _dt.date | str,
     sql: str,
     kind: str,
-    mapping: Mapping,
+    mapping: Mapping | str,
     args: dict | None = None,
     written_at: _dt.datetime | None = None,
 ) -> _dt.datetime:
     """Run ``sql``, map its rows to ``kind`` groups dated ``date`` and append them.
 
-    Returns the write time. The query, the mapping and the append form one Spark plan;
+    ``mapping`` is a mapping or its JSON text; its numbers are positions in the result, so column
+    names don't matter, even repeated ones. Returns the write time. The query, the mapping and the append form one Spark plan;
     no row passes through Python.
     """
+    mapping = json.loads(mapping) if isinstance(mapping, str) else mapping
     rows = sql_source(spark, sql, args)
     groups = features_from_mapping(rows, kind, date, mapping, store.zone)
     return store.append(explode_groups(groups), written_at=written_at, kind=kind)

@@ -7,6 +7,8 @@ Unicode as given, so ``'A'``, ``'A '`` and ``'a'`` are three names.
 Registering a submission accepts one row per new, non-empty name and rejects the
 rest with a reason: the name is missing, it was already registered, or the same
 submission gives it more than once. The registry is a Parquet table that only grows.
+
+Descriptors may also come as JSON files, one object each (see :func:`read_descriptor_files`).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.json import json_field, with_json_object
 from cellar.session import checkpoint_root
 from cellar.sources.tables import DESCRIPTORS
 
@@ -44,6 +47,20 @@ def descriptor_json() -> Column:
     )
 
 
+def read_descriptor_files(spark: SparkSession, path: str) -> DataFrame:
+    """The descriptor in each JSON file under ``path``: ``file``, the four fields, and ``readable``.
+
+    A file holds one JSON object, over any number of lines. A field that is missing or isn't text
+    is null. A file that holds anything else, or breaks off, has ``readable`` false and no fields;
+    it doesn't keep the others from being read. Spark passes over files without any bytes.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.select(F.col("path").alias("file"), F.col("content").cast("string").alias("value"))
+    parsed = with_json_object(files, "value", "_object")
+    fields = [json_field(F.col("_object"), f"$.{c}", "STRING", "string").alias(c) for c in FIELDS]
+    return parsed.select("file", *fields, F.col("_object").isNotNull().alias("readable"))
+
+
 class FeatureRegistry:
     """A name registry stored as a Parquet table at ``path``."""
 
@@ -61,7 +78,8 @@ class FeatureRegistry:
             raise
 
     def review(self, descriptors: DataFrame) -> DataFrame:
-        """Each submitted row with ``accepted`` and, when rejected, a ``reason``.
+        """Each submitted row with ``accepted`` and, when rejected, a ``reason``. Further columns
+        of the submission are kept.
 
         Of several rows with one name the first in (description, user, date) order is
         kept, filled-in fields before missing ones, so the choice does not depend on file
@@ -73,7 +91,7 @@ class FeatureRegistry:
         are checkpointed first, so both sides of that join see the same ids.
         """
         checkpoint_root(self.spark)
-        numbered = descriptors.select(*FIELDS).withColumn("_rid", F.monotonically_increasing_id())
+        numbered = descriptors.withColumn("_rid", F.monotonically_increasing_id())
         sub = numbered.checkpoint(eager=True)
         known = self.entries().select(F.col("vwName").alias("_known")).distinct()
         marked = sub.join(known, sub["vwName"] == known["_known"], "left")
@@ -97,7 +115,7 @@ class FeatureRegistry:
             .when(F.col("_known").isNotNull(), F.lit("already registered"))
             .when(F.col("_win").isNull(), F.lit("duplicate in submission"))
         )
-        return flagged.select(*FIELDS, reason.isNull().alias("accepted"), reason.alias("reason"))
+        return flagged.select(*descriptors.columns, reason.isNull().alias("accepted"), reason.alias("reason"))
 
     def register(self, descriptors: DataFrame, strict: bool = False) -> DataFrame:
         """Add the acceptable descriptors and return the rejected rows with their reasons.
@@ -109,7 +127,7 @@ class FeatureRegistry:
         error tells how many there are and where.
         """
         checkpoint_root(self.spark)
-        reviewed = self.review(descriptors).checkpoint(eager=True)
+        reviewed = self.review(descriptors.select(*FIELDS)).checkpoint(eager=True)
         reviewed.where("accepted").select(*FIELDS).write.mode("append").parquet(self.path)
         rejected = reviewed.where(~F.col("accepted")).select(*FIELDS, "reason")
         rejected.write.mode("append").parquet(self.rejections_path)
@@ -117,6 +135,26 @@ class FeatureRegistry:
             raise NameClashError(f"{count} descriptors rejected; {self.rejections_path} lists them all")
         return rejected
 
+    def register_files(self, path: str) -> DataFrame:
+        """Add the descriptors in the JSON files under ``path`` (see :func:`read_descriptor_files`).
+
+        Every file is judged by itself. Returns ``file, vwName, reason`` for each rejected one; the
+        reason of one that can't be read is ``not a JSON object``. The same report is added to the
+        table at :attr:`rejected_files_path`.
+        """
+        checkpoint_root(self.spark)
+        files = read_descriptor_files(self.spark, path).checkpoint(eager=True)
+        reviewed = self.review(files.where("readable").drop("readable")).checkpoint(eager=True)
+        reviewed.where("accepted").select(*FIELDS).write.mode("append").parquet(self.path)
+        unread = files.where("NOT readable").select("file", "vwName", F.lit("not a JSON object").alias("reason"))
+        rejected = reviewed.where("NOT accepted").select("file", "vwName", "reason").union(unread)
+        rejected.write.mode("append").parquet(self.rejected_files_path)
+        return rejected
+
+    @property
+    def rejected_files_path(self) -> str:
+        return f"{self.path}-rejected-files"
+
     @property
     def rejections_path(self) -> str:
         return f"{self.path}-rejected"

@@ -9,11 +9,8 @@ Decoding is a pure column expression, so the same function serves a batch DataFr
 and a Structured Streaming one, and the two give identical rows. Undecodable lines are
 kept with their raw value and ``valid = false``.
 
-Validity is checked inside the JVM: the payload must parse as JSON
-(``try_parse_json``) and, after JSON white space is trimmed, start with ``{`` and end
-with ``}``. Two rare shapes are judged differently from a strict single-object parser:
-an object followed by a second object (``{..}{..}``) counts as valid, and an object
-with a repeated key counts as invalid.
+A line is valid if its payload is exactly one JSON object, with nothing but white space around
+it. Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
@@ -24,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellar.functions.json import json_field, with_json_object
 from cellar.sources.tables import MESSAGES
 
 TOPICS = ("rec_request", "rec_click", "rec_expose")  # recommendation requests, clicks and exposures
@@ -39,14 +37,6 @@ def split_line(value: Column) -> tuple[Column, Column]:
     return prefix, body
 
 
-_MARKER = "end of message"
-
-
-def _typed(v: Column, path: str, json_type: str, sql_type: str) -> Column:
-    field = F.variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(field) == F.lit(json_type), F.variant_get(v, path, sql_type))
-
-
 def decode_messages(df: DataFrame, value: str = "value", keep_payload: bool = False) -> DataFrame:
     """Add ``prefix``, ``body``, ``valid`` and the payload fields ``uid``, ``sku``, ``ts``, ``slot``.
 
@@ -55,33 +45,19 @@ def decode_messages(df: DataFrame, value: str = "value", keep_payload: bool = Fa
     when not valid), so later steps read more fields without parsing again.
     """
     prefix, body = split_line(F.col(value))
-    # Parsers stop at the end of the first value. A marker after the body, read back as the
-    # next element of one list, shows that the body is one value with nothing behind it.
-    listed = F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]'))
-    parsed = df.select(
-        "*", prefix.alias("prefix"), body.alias("body"), F.try_parse_json(listed).alias("_list")
-    ).withColumn("_v", F.variant_get("_list", "$[0]", "variant"))
-    valid = F.coalesce(
-        F.schema_of_variant("_v").startswith("OBJECT")
-        & (F.try_variant_get("_list", "$[1]", "string") == _MARKER)
-        & F.variant_get("_list", "$[2]", "variant").isNull(),
-        F.lit(False),
-    )
+    split = df.select("*", prefix.alias("prefix"), body.alias("body"))
+    parsed = with_json_object(split, "body", "_v")
     v = F.col("_v")
-    fields = {
-        "uid": _typed(v, "$.uid", "STRING", "string"),
-        "sku": _typed(v, "$.sku", "BIGINT", "bigint"),
-        "ts": _typed(v, "$.ts", "BIGINT", "bigint"),
-        "slot": _typed(v, "$.slot", "STRING", "string"),
-    }
-    checked = parsed.withColumn("valid", valid)
-    return checked.select(
+    return parsed.select(
         *[c for c in df.columns],
         "prefix",
         "body",
-        "valid",
-        *[F.when(F.col("valid"), expr).alias(name) for name, expr in fields.items()],
-        *([F.when(F.col("valid"), v).alias("payload")] if keep_payload else []),
+        v.isNotNull().alias("valid"),
+        json_field(v, "$.uid", "STRING", "string").alias("uid"),
+        json_field(v, "$.sku", "BIGINT", "bigint").alias("sku"),
+        json_field(v, "$.ts", "BIGINT", "bigint").alias("ts"),
+        json_field(v, "$.slot", "STRING", "string").alias("slot"),
+        *([v.alias("payload")] if keep_payload else []),
     )
 
 

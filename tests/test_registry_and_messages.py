@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,36 @@ def test_stream_restart_is_exactly_once(spark, scratch):
     assert got.count() == 2 * len(values)
     expected = decode_messages(batch.unionByName(batch)).drop("msg_time")
     assert multiset(got.drop("msg_time").collect()) == multiset(expected.collect())
+
+
+def test_only_whole_objects_are_valid_messages(spark):
+    # Made-up payloads that come close to being one object.
+    values = ['{"a":1,"uid":"x","uid":"y"}', '{"a":1},"end of message"] junk', '{"a":1}{"b":2}', ' {"a":[1]}\n', "[1]", '{"a":1},', '"{}"']
+    out = decode_messages(_messages(spark, values)).orderBy("msg_offset").collect()
+    assert [r["valid"] for r in out] == [True, False, False, True, False, False, False]
+    assert out[0]["uid"] == "y"
+
+
+def test_descriptor_files_are_judged_one_by_one(spark, scratch):
+    files = {
+        "a": '{\n  "vwName": "a",\n  "description": " as given ",\n  "date": "2024/02/09"\n}\n',
+        "same": '{"vwName": "a",\n "description": " as given ", "user": "later"}',
+        "broken": '{\n  "vwName": "b",\n  "descr',
+        "two": '{"vwName": "c"}\n{"vwName": "d"}',
+        "empty": " ",
+        "unnamed": '{"vwName": "", "user": "x"}',
+        "number": '{"vwName": 5}',
+    }
+    os.makedirs(f"{scratch}/in/more")
+    for name, text in files.items():
+        with open(f"{scratch}/in/more/{name}.json", "w", encoding="utf-8") as f:
+            f.write(text)
+    reg = FeatureRegistry(spark, f"{scratch}/registry")
+    rejected = {r["file"].split("/")[-1][:-5]: r["reason"] for r in reg.register_files(f"{scratch}/in").collect()}
+    unread = "not a JSON object"
+    assert rejected.pop("same", None) or rejected.pop("a") == "duplicate in submission"
+    assert rejected == {"broken": unread, "two": unread, "empty": unread, "unnamed": "missing name", "number": "missing name"}
+    (entry,) = reg.entries().collect()
+    assert (entry["vwName"], entry["description"]) == ("a", " as given ")
+    assert len(reg.register_files(f"{scratch}/in").collect()) == len(files)
+    assert reg.entries().count() == 1
