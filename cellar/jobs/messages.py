@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellar.jobs import DEFAULT_ZONE
 from cellar.jobs.common import Tables, output_dir
+from cellar.sources.store import FeatureStore
 from cellar.sources.tables import MESSAGES, table_path
 from cellar.streaming.blend import (
     DEFAULT_RATIO,
@@ -14,6 +15,7 @@ from cellar.streaming.blend import (
     start_blend,
     store_affinity_predictor,
 )
+from cellar.streaming.clicks import FEATURE, start_click_features
 from cellar.streaming.messages import (
     TOPICS,
     decode_messages as decode,
@@ -130,3 +132,32 @@ def blend_requests_stream(
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def stream_click_features(
+    spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, out_dir: str | None = None
+) -> DataFrame:
+    """Keep each user's and item's daily click count current in a feature store, from the stream of
+    landed click messages. Runs until all that has landed is counted and returns the current cells.
+
+    Running it again with the same ``out_dir`` counts only what has landed since.
+    """
+    root = output_dir(spark, out_dir, "click-features")
+    store = FeatureStore(spark, f"{root}/store", zone=zone)
+    stream = open_stream(spark, ("rec_click",), source="parquet", path=_landed_messages(data_dir))
+    start_click_features(stream, store, root, available_now=True)
+    return store.latest(names=[FEATURE]).select("kind", "user_id", "item_id", "feature_ts", "name", "value")
+
+
+_CLICK_DAY = (
+    "CAST(epoch(timezone('Asia/Shanghai', CAST(CAST(timezone('Asia/Shanghai', to_timestamp(ts)) AS DATE) AS TIMESTAMP))) AS BIGINT)"
+)
+STREAM_CLICK_FEATURES_SQL = f"""
+WITH clicks AS (
+  SELECT DISTINCT topic_partition, msg_offset, uid, sku, {_CLICK_DAY} AS feature_ts
+  FROM ({DECODE_MESSAGE_STREAM_SQL}) WHERE topic = 'rec_click' AND ts IS NOT NULL)
+SELECT 'user' AS kind, uid AS user_id, CAST(NULL AS BIGINT) AS item_id, feature_ts, 'rclk' AS name, CAST(count(*) AS VARCHAR) AS value
+FROM clicks WHERE uid <> '' GROUP BY uid, feature_ts
+UNION ALL
+SELECT 'item', NULL, sku, feature_ts, 'rclk', CAST(count(*) AS VARCHAR) FROM clicks WHERE sku IS NOT NULL GROUP BY sku, feature_ts
+"""
