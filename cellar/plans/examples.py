@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.functions.text import example_text
 from cellar.functions.time import day_bucket, shift_days
 from cellar.operators.filters import click_labels, known_users
 from cellar.operators.lookups import (
@@ -102,9 +103,12 @@ def make_examples(
     and an ``attrmap`` of cross category to attribute-id column. Groups come in the
     order: one cross group per ``attrmap`` entry, then item, then user. ``names``
     restricts every group to those feature names. The label query's columns pass
-    through and ``vw`` is added.
+    through with the values they had, also where names are repeated or equal those of keys,
+    and ``vw`` is added. A column ``label`` holds the integer label.
     """
-    keyed = label_keys(labels, mapping, zone)
+    # Private names keep the input's columns apart from the derived keys, and from each other.
+    numbered = labels.toDF(*(f"_{i}" for i in range(len(labels.columns))))
+    keyed = label_keys(numbered, _numbered_refs(mapping, labels.columns), zone)
     attrs = list((mapping.get("attrmap") or {}).keys())
     lookups = []
     for i, cate in enumerate(attrs):
@@ -113,5 +117,20 @@ def make_examples(
     lookups.append(item_lookup("item_id", "_item"))
     lookups.append(user_lookup("user_id", "_user"))
     ex = assemble_examples(keyed, cells, lookups, F.col("feature_ts"), names)
-    columns = list(labels.columns) + ([] if "label" in labels.columns else ["label"])
-    return render_examples(ex.select(*columns, "groups"))
+    columns = {f"_{i}": name for i, name in enumerate(labels.columns)}
+    if "label" not in labels.columns:
+        columns["label"] = "label"
+    passed = [F.col("label").alias(c) if name == "label" else F.col(c) for c, name in columns.items()]
+    rendered = ex.select(*passed, example_text("label", "groups"))
+    return rendered.toDF(*columns.values(), "vw")
+
+
+def _numbered_refs(mapping: Mapping, columns: Sequence[str]) -> dict:
+    """A label mapping with every column named ``_<position>``."""
+
+    def numbered(ref: int | str) -> str:
+        at = ref if isinstance(ref, int) else [c.lower() for c in columns].index(ref.lower())
+        return f"_{range(len(columns))[at]}"
+
+    refs = {key: numbered(ref) for key, ref in mapping.items() if key != "attrmap"}
+    return refs | {"attrmap": {cate: numbered(ref) for cate, ref in (mapping.get("attrmap") or {}).items()}}

@@ -38,17 +38,12 @@ def overwrite_partitions(
     partitions that receive rows are observed during the write itself (a set bounded by
     the number of partitions), so the data is computed once.
 
-    Rows are range-partitioned by the partition columns (then the first data columns)
-    before writing, so each task writes one or two partitions rather than all of them:
-    about one file per task instead of one per task and partition.
+    Rows are gathered by partition before writing, and Spark then sizes the tasks by their data:
+    many tasks write a large partition, and one task writes several small ones.
     """
     cols = list(partition_columns)
-    order = cols + [c for c in df.columns if c not in cols][:2]
-    clustered = df.repartitionByRange(*order)
     seen = Observation("written_partitions")
-    # Observed above the range exchange, so the exchange's sampling pass does not
-    # report a partial set.
-    observed = clustered.observe(seen, F.collect_set(F.struct(*cols)).alias("parts"))
+    observed = df.hint("rebalance", *cols).observe(seen, F.collect_set(F.struct(*cols)).alias("parts"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

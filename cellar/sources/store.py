@@ -11,6 +11,12 @@ rewrites existing files. Reads resolve the newest write per cell (see
 ``cellar.operators.cells``), which gives per-cell upsert semantics: writing
 ``{a, b}`` and then ``{b, c}`` for a key reads back ``a``, the new ``b`` and ``c``.
 
+Beside the store folder lie two small tables. ``<path>-written`` has the time of the latest
+write, so that a write needn't look for it in the cells. ``<path>-current`` appears with the
+first compaction, which writes a new folder and then names it there: whatever happens on the way,
+reads find a whole store. Folders that compaction has replaced are left to their owner to remove,
+once no reader uses them.
+
 A store may sit on top of an existing table of cells (``base``), which it reads but
 never writes; its own writes then win over the base by write time.
 
@@ -21,6 +27,7 @@ writes, as with any append-only table without a transaction log.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,7 +36,6 @@ from pyspark.sql import functions as F
 
 from cellar.functions.time import date_to_epoch, day_text, local_date
 from cellar.operators.cells import KIND_KEYS, KINDS, latest_cells
-from cellar.session import checkpoint_root
 from cellar.sources.tables import FEATURE_CELLS
 
 CELL_COLUMNS = (
@@ -85,10 +91,6 @@ def as_cells(df: DataFrame, kind: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-# Files that a write adds to one day of a kind, at most.
-FILES_PER_DAY = 16
-
-
 class FeatureStore:
     """Append-only cell store at ``path``, keyed in local days of ``zone``."""
 
@@ -105,14 +107,21 @@ class FeatureStore:
         self.base = base
 
     # ---------------------------------------------------------------- reads
-    def _files(self) -> DataFrame | None:
+    def _read(self, path: str, schema: str) -> DataFrame | None:
+        """The table at ``path``, or None if there is none."""
         try:
-            return self.spark.read.schema(STORE_FILE_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
 
+    def folder(self) -> str:
+        """Where the store's files are: ``path``, or the folder of the latest compaction."""
+        moves = self._read(f"{self.path}-current", "folder string, compacted_at timestamp")
+        latest = moves.agg(F.max_by("folder", "compacted_at")).first()[0] if moves else None
+        return latest or self.path
+
     def cells(
         self,
         kinds: Sequence[str] | None = None,
@@ -126,7 +135,7 @@ class FeatureStore:
         an ``IN`` filter pushed to the Parquet reader.
         """
         parts = []
-        files = self._files()
+        files = self._read(self.folder(), STORE_FILE_SCHEMA)
         if files is not None:
             f = files
             if kinds:
@@ -162,13 +171,32 @@ class FeatureStore:
         return latest_cells(self.cells(**filters))
 
     # --------------------------------------------------------------- writes
-    def _next_write_time(self) -> _dt.datetime:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        micros = self.cells().agg(F.unix_micros(F.max("written_at"))).first()[0]
+    def _last_write(self) -> _dt.datetime | None:
+        """The latest write time: the one noted, or else that of the cells."""
+        latest = F.unix_micros(F.max("written_at"))
+        noted = self._read(f"{self.path}-written", "written_at timestamp")
+        micros = noted.agg(latest).first()[0] if noted else None
         if micros is None:
-            return now
-        latest = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
-        return max(now, latest + _dt.timedelta(microseconds=1))
+            micros = self.cells().agg(latest).first()[0]
+        if micros is None:
+            return None
+        return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+
+    def _note_write(self, written_at: _dt.datetime | None) -> _dt.datetime:
+        """Choose the time of a write and note it before any cell is written."""
+        last = self._last_write()
+        if written_at is None:
+            now = _dt.datetime.now(_dt.timezone.utc)
+            written_at = max(now, last + _dt.timedelta(microseconds=1)) if last else now
+        row = self.spark.range(1).select(F.greatest(F.lit(written_at), F.lit(last or written_at)).alias("written_at"))
+        row.write.mode("overwrite").parquet(f"{self.path}-written")
+        return written_at
+
+    def _write(self, cells: DataFrame, folder: str) -> None:
+        """Add cells to a folder, in files sized by their data: a day with many cells is written by
+        many tasks, and one task writes several days with few."""
+        dated = cells.withColumn("dt", F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd"))
+        dated.hint("rebalance", "kind", "dt").write.mode("append").partitionBy("kind", "dt").parquet(folder)
 
     def append(
         self,
@@ -184,11 +212,8 @@ class FeatureStore:
 
         The write time is that of the clock, or just after the latest one in the store if
         that lies ahead of it, so the written values are always the current ones.
-
-        Rows are gathered by kind, day and one of ``FILES_PER_DAY`` groups of keys before
-        writing, so a day gets that many files at most, however many tasks and days there are.
         """
-        ts = written_at or self._next_write_time()
+        ts = self._note_write(written_at)
         rows = as_cells(cells, kind).where(F.col("value").isNotNull())
         checked_kind = F.when(
             F.col("kind").isin(*KINDS) & _valid_key(F.col("kind")), F.col("kind")
@@ -199,26 +224,22 @@ class FeatureStore:
                 for c in rows.columns
             ],
             F.lit(ts).cast("timestamp").alias("written_at"),
-            F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd").alias("dt"),
         )
-        group = F.pmod(F.xxhash64("item_id", "user_id", "attr_id"), F.lit(FILES_PER_DAY))
-        out = out.repartition("kind", "dt", group)
-        out.write.mode("append").partitionBy("kind", "dt").parquet(self.path)
+        self._write(out, self.folder())
         return ts
 
-    def compact(self) -> None:
-        """Rewrite the store so each cell keeps only its current value.
+    def compact(self) -> str:
+        """Write a new folder in which each cell has only its current value, and switch to it.
 
-        Lookups return what they returned before; writes that are no longer current are gone,
-        also from :func:`changed_since`. The resolved cells are first
-        checkpointed to the shared checkpoint folder, which cuts their lineage from the
-        files being replaced; the store folder is then overwritten and the base table,
-        now folded in, is no longer read.
+        Lookups return what they returned before; writes that are no longer current are gone, also
+        from :func:`changed_since`. The base table, now folded in, is no longer read. If this fails
+        midway, the store goes on with the folder that it had. Returns the folder that was in use
+        before; nothing reads it any more once all earlier reads have ended.
         """
-        checkpoint_root(self.spark)
-        current = latest_cells(self.cells()).select(*CELL_COLUMNS).checkpoint(eager=True)
-        out = current.withColumn(
-            "dt", F.date_format(local_date("feature_ts", self.zone), "yyyy-MM-dd")
-        )
-        out.write.mode("overwrite").partitionBy("kind", "dt").parquet(self.path)
+        before = self.folder()
+        after = f"{self.path}-{uuid.uuid4().hex}"
+        self._write(latest_cells(self.cells()).select(*CELL_COLUMNS), after)
+        move = self.spark.range(1).select(F.lit(after).alias("folder"), F.current_timestamp().alias("compacted_at"))
+        move.write.mode("append").parquet(f"{self.path}-current")
         self.base = None
+        return before

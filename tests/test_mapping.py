@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellar.operators.mapping import cross_features, features_from_mapping, item_features, label_keys, user_features
 from cellar.plans.examples import make_examples
+from cellar.sources.tables import FEATURE_CELLS
 
 DAY = 1710950400  # 2024-03-21 00:00 in Asia/Shanghai
 CELLS = (
@@ -60,3 +61,12 @@ def test_make_examples_orders_groups_and_selects_names(spark):
     assert rows[0] == "0    "
     picked = make_examples(labels, mapping, cells, "Asia/Shanghai", names=["a", "u3b", "zzz"]).where(F.col("y") == 1).first()
     assert picked["vw"] == "1   | a x  | u3b 2 "
+
+
+def test_make_examples_passes_columns_through_as_they_were(spark):
+    labels = spark.sql("SELECT 'u' item_id, 1 x, 2 x, '007' ITEM, 1711000000 feature_ts, 'kept' vw, 1 clicked")
+    mapping = {"user": 0, "item": "item", "timestamp": 4, "label": "clicked"}
+    cells = spark.createDataFrame([("item", None, 7, None, None, 1710950400, "a", "v", None)], FEATURE_CELLS)
+    out = make_examples(labels, mapping, cells, "Asia/Shanghai")
+    assert out.columns == [*labels.columns, "label", "vw"]
+    assert tuple(out.first()) == ("u", 1, 2, "007", 1711000000, "kept", 1, 1, "1 | a v  ")

@@ -155,3 +155,64 @@ def test_groups_sort_names_by_code_point(spark):
     )
     (row,) = ordered_feature_groups(cells).collect()
     assert [f["name"] for f in row["features"]] == ["A", "B", "a", "ub3b"]
+
+
+def _days(spark, counts):
+    """Cells of several days: as many items as ``counts`` says for each."""
+    parts = [spark.range(n).select(F.col("id").alias("item_id"), F.lit(DAY + 86400 * i).alias("feature_ts")) for i, n in enumerate(counts)]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.union(part)
+    return rows.select("*", F.lit("a").alias("name"), F.sha2(F.col("item_id").cast("string"), 256).alias("value"))
+
+
+def _files(store, day):
+    cells = store.cells(kinds=["item"], first_day=day, last_day=day)
+    return cells.select(F.input_file_name()).distinct().count()
+
+
+def test_files_are_sized_by_their_data(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store = FeatureStore(spark, f"{scratch}/store", zone="Asia/Shanghai")
+        store.append(_days(spark, [200_000] + [5] * 20).repartition(20), kind="item")
+        assert _files(store, "2024-03-21") > 8
+        # Each of the 20 tasks has cells of all days; small days may share a task with the large one.
+        assert sum(_files(store, f"2024-03-{d}") for d in range(22, 32)) <= 30
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_a_compaction_that_fails_leaves_the_store_as_it_was(spark, scratch, monkeypatch):
+    store = FeatureStore(spark, f"{scratch}/store", zone="Asia/Shanghai")
+    for value in "123":
+        store.append(_items(spark, [(7, DAY, "a", value), (8, DAY + 86400, "b", value)]), kind="item")
+    write = FeatureStore._write
+
+    def broken(self, cells, folder):
+        write(self, cells.limit(1), folder)
+        write(self, cells.select(*[F.raise_error(F.lit("disk full")).alias(c) if c == "value" else c for c in cells.columns]), folder)
+
+    monkeypatch.setattr(FeatureStore, "_write", broken)
+    with pytest.raises(Exception, match="disk full"):
+        store.compact()
+    monkeypatch.undo()
+    current = {(7, DAY, "a"): "3", (8, DAY + 86400, "b"): "3"}
+    assert _current(store) == current and store.cells().count() == 6
+    earlier = store.cells()
+    store.compact()
+    # Another reader finds the new folder; reads that began before go on with the old one.
+    other = FeatureStore(spark, f"{scratch}/store", zone="Asia/Shanghai")
+    assert _current(other) == current and other.cells().count() == 2 and earlier.count() == 6
+    other.append(_items(spark, [(7, DAY, "a", "4")]), kind="item")
+    assert _current(store)[7, DAY, "a"] == "4"
+
+
+def test_a_write_finds_the_latest_time_without_reading_cells(spark, scratch, monkeypatch):
+    store = FeatureStore(spark, f"{scratch}/store", zone="UTC")
+    ahead = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    store.append(_items(spark, [(1, DAY, "a", "x")]), ahead, kind="item")
+    with monkeypatch.context() as patched:
+        patched.setattr(FeatureStore, "cells", None)
+        assert store.append(_items(spark, [(1, DAY, "a", "b")]), kind="item") > ahead
+    assert _current(store) == {(1, DAY, "a"): "b"}
