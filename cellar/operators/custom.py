@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.text import example_text
-from cellar.operators.cells import KEY_COLUMNS, empty_group, feature_groups, latest_cells
+from cellar.operators.cells import GROUP_TYPE, KEY_COLUMNS, empty_group, feature_groups, latest_cells
 from cellar.sources.store import as_cells
 
 KEY_STRUCT = (
@@ -56,7 +56,9 @@ def custom_labels(
     names and regrouped by the row id; a row's groups are bounded by its own key list.
     """
     lab = fn(df).select(row_id, label, F.col(keys).cast(f"array<{KEY_STRUCT}>").alias(keys))
-    exploded = lab.select(row_id, label, F.posexplode_outer(keys).alias("_pos", "_key"))
+    # Labels without keys have nothing to look up, so they stay out of the join.
+    keyless = lab.where(F.coalesce(F.size(keys), F.lit(0)) <= 0)
+    exploded = lab.select(row_id, label, F.posexplode(keys).alias("_pos", "_key"))
     key_cols = [F.col(f"_key.{c}").alias(f"_k_{c}") for c in KEY_COLUMNS]
     flat = exploded.select(row_id, label, "_pos", *key_cols)
     # Read the store only for the key times the labels name (one small aggregate).
@@ -71,20 +73,19 @@ def custom_labels(
     for c in KEY_COLUMNS:
         eq = F.col(f"_k_{c}").eqNullSafe(F.col(f"_g_{c}"))
         cond = eq if cond is None else cond & eq
-    # A null key entry (an empty key list) must not match the all-null key.
+    # A null entry of a key list must not match the all-null key.
     cond = cond & F.col("_k_kind").isNotNull()
     joined = flat.join(right, cond, "left").select(
         row_id,
         label,
         "_pos",
-        F.when(F.col("_pos").isNotNull(), F.coalesce("features", empty_group())).alias("features"),
+        F.coalesce("features", empty_group()).alias("features"),
     )
     regrouped = joined.groupBy(row_id, label).agg(
         F.sort_array(F.collect_list(F.struct("_pos", "features"))).alias("_g")
     )
-    out = regrouped.select(
-        row_id, label, F.transform(F.filter("_g", lambda g: g["_pos"].isNotNull()), lambda g: g["features"]).alias("groups")
-    )
+    out = regrouped.select(row_id, label, F.col("_g.features").alias("groups"))
+    out = out.union(keyless.select(row_id, label, F.array().cast(f"array<{GROUP_TYPE}>")))
     return out.withColumn("vw", example_text(label, "groups"))
 
 

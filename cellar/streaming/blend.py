@@ -93,8 +93,10 @@ def blend_requests(
     """
     requests = request_fields(decoded).dropDuplicates(list(REQUEST_KEY))
     rows = candidate_rows(requests, ratio)
-    scored = predictor(rows)
     treat = F.col("arm") == F.lit("B")
+    # The predictor sees only the arm that uses its scores.
+    control = rows.where(~treat).withColumn("predicted", F.lit(None).cast("double"))
+    scored = predictor(rows.where(treat)).unionByName(control, allowMissingColumns=True)
     blended = F.when(
         treat, (1 - weight) * F.coalesce(F.col("score"), F.lit(0.0)) + weight * F.coalesce(F.col("predicted"), F.lit(0.0))
     ).otherwise(F.col("score"))
