@@ -39,9 +39,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """Parities of the hashes in each of 64 to 131072 bins, four times as many as hashes or more
-    up to that limit: with few hashes a bin, hardly any difference between two sets is lost."""
-    bins = 1 << min(17, max(6, (4 * len(hashes)).bit_length()))
+    """Parities of the hashes in each of 128 to 32768 bins, more than there are hashes up to that
+    limit: with few hashes a bin, little of the difference between two sets is lost."""
+    bins = 1 << min(15, max(7, len(hashes).bit_length()))
     counts = np.bincount(mixed(hashes.view(np.uint64)) % np.uint64(bins), minlength=bins)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
