@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +95,5 @@ def train_click_predictor(
     if examples.isEmpty():
         scored = examples.withColumn("probability", F.lit(None).cast("double"))
     else:
-        fit_click_model(examples, penalty).save(f"{root}/model")
-        scored = predict_clicks(examples, PipelineModel.load(f"{root}/model"))
+        scored = predict_clicks(examples, fit_click_model(examples, f"{root}/model", penalty))
     return scored.select(*EXPOSURE_KEY, "label", "probability")

@@ -31,12 +31,14 @@ def inputs(kinds: Sequence[str] = GROUP_KINDS, groups: str = "groups") -> Column
     return F.concat(*(named(i, kind) for i, kind in enumerate(kinds)), F.array(F.lit("[]")))
 
 
-def fit_click_model(examples: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """Fit the probability of label 1 to ``examples`` (``label, groups``), of which there has to be one.
+def fit_click_model(examples: DataFrame, path: str, penalty: float = PENALTY) -> PipelineModel:
+    """Fit the probability of label 1 to ``examples`` (``label, groups``), of which there has to be one,
+    and save the model at ``path``, a new folder.
 
     The weights minimise the mean log loss plus ``penalty`` times the sum of their squares; the
     intercept is free, so the mean probability equals the share of label 1. Where all labels are
-    equal, so is every probability. Save the model by ``model.save(path)``.
+    equal, so is every probability. Returns the model as saved; later runs load it with
+    ``PipelineModel.load(path)``.
     """
     rows = examples.select(F.col("label").cast("double").alias("label"), inputs().alias("inputs"))
     distinct = rows.select(F.explode("inputs")).distinct().count()
@@ -44,7 +46,9 @@ def fit_click_model(examples: DataFrame, penalty: float = PENALTY) -> PipelineMo
     vectors = vectorizer.fit(rows)
     # Spark halves the penalty on squares.
     regression = LogisticRegression(family="binomial", standardization=False, regParam=2 * penalty, maxIter=1000, tol=1e-10)
-    return PipelineModel([vectors, regression.fit(vectors.transform(rows))])
+    PipelineModel([vectors, regression.fit(vectors.transform(rows))]).save(path)
+    # A model fresh from its fit holds on to the training data and its session, and tasks can't take it.
+    return PipelineModel.load(path)
 
 
 def predict_clicks(examples: DataFrame, model: PipelineModel) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cellar.operators.asof import attach_known_groups
@@ -100,16 +101,17 @@ def test_the_predictor_equals_newtons_method(spark, scratch):
         p = 1 / (1 + np.exp(-x @ w))
         w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ w)
     examples = _examples(spark, rows)
-    fit_click_model(examples).save(f"{scratch}/model")
+    fit_click_model(examples, f"{scratch}/model")
     scored = predict_clicks(examples, PipelineModel.load(f"{scratch}/model")).orderBy("id").collect()
     assert np.allclose([r["probability"] for r in scored], 1 / (1 + np.exp(-x @ w)), atol=1e-5)
     assert np.mean([r["probability"] for r in scored]) == pytest.approx(y.mean(), abs=1e-6)
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_equal_labels_are_certain(spark, label):
+def test_equal_labels_are_certain(spark, scratch, label):
+    spark.range(1).observe(Observation(), F.count("*")).collect()  # a session in use holds more than a new one
     examples = _examples(spark, [(label, [], []), (label, [("a", "1")], [])])
-    assert {r["probability"] for r in predict_clicks(examples, fit_click_model(examples)).collect()} == {float(label)}
+    assert {r["probability"] for r in predict_clicks(examples, fit_click_model(examples, f"{scratch}/model")).collect()} == {float(label)}
 
 
 def test_a_missing_feature_shows_as_zeros(spark):
