@@ -2,8 +2,10 @@
 
 Patterns find assignments to password-like names, access key ids and long hex runs. Beyond
 them, every long run of key-like characters is tested against the hypothesis that it was
-drawn at random from its encoding's alphabet, which is what keys and tokens are. Three tests
-are combined: uniform use of the alphabet (chi-squared), runs above and below its middle,
+drawn at random from its encoding's alphabet, which is what keys and tokens are. A key may
+follow a path or a worded prefix, so a run is also tested without the words it begins with,
+and by its parts between separators; if any of these looks random, the whole run is reported,
+as separators may belong to the key. Three tests are combined: uniform use of the alphabet (chi-squared), runs above and below its middle,
 and correlation of neighbours. Ordinary words, paths and numbers fail them. Long strings
 fail more easily than short ones, so rejections are controlled within classes of length: of
 the strings discarded as ordinary, at most the share ``false_discoveries`` are random ones.
@@ -34,10 +36,14 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+PART = r"[A-Za-z0-9+]{20,}"
+# Words and numbers, each with a separator behind it, at the beginning of a run. The possessive
+# quantifier keeps very long paths from filling the stack.
+WORDED = r"^(?:(?:[A-Za-z]?[a-z]*|[A-Z]+|[a-z]?[0-9]+)[/_-])++"
 ALPHABETS = {
     "hex": ("[0-9a-f]+|[0-9A-F]+", "0123456789abcdef"),
     "base32": ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    "base36": ("[a-z0-9]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    "base36": ("[a-z0-9]+|[A-Z0-9]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
     "base64": (".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 STEPS = 20  # steps of the p-values' table for each power of ten
@@ -143,25 +149,32 @@ def randomness(string: Column) -> Column:
 
     result = None
     for name, (pattern, alphabet) in reversed(ALPHABETS.items()):
-        same = F.lower(string) if name == "hex" else F.translate(string, "-_", "+/")
+        same = F.lower(string) if name in ("hex", "base36") else F.translate(string, "-_", "+/")
         p = battery(alphabet, same)
         result = p if result is None else F.when(string.rlike(f"^({pattern})$"), p).otherwise(result)
     return result
 
 
-LONG = "struct<start:int,end:int,p:double,size:int>"
+TEST = "struct<p:double,size:int>"
+LONG = f"struct<start:int,end:int,tests:array<{TEST}>>"
 
 
 def _long_strings(text: Column) -> Column:
-    """Runs of key-like characters with letters and digits: place, p-value, class of length."""
+    """Runs of key-like characters: their place, and p-value and class of length of each string
+    in them that may be a key. These are the run, the run without its worded beginning, and its
+    long parts, as far as they have letters and digits."""
 
-    def make(start: Column, end: Column, part: Column) -> Column:
+    def tested(string: Column) -> Column:
         # Classes are half powers of two: 20-22, 23-31, 32-45, and so on.
-        size = F.floor(F.log2((end - start).cast("double")) * 2)
-        fields = start.alias("start"), end.alias("end"), randomness(part).alias("p"), size.alias("size")
-        worth = part.rlike("[0-9]") & part.rlike("[A-Za-z]")
-        none = F.array().cast(f"array<{LONG}>")
-        return F.when(worth, F.array(F.struct(*fields).cast(LONG))).otherwise(none)
+        size = F.floor(F.log2(F.length(string).cast("double")) * 2)
+        return F.struct(randomness(string).alias("p"), size.alias("size")).cast(TEST)
+
+    def make(start: Column, end: Column, run: Column) -> Column:
+        rest = F.regexp_replace(run, WORDED, "")
+        strings = F.array_distinct(F.concat(F.array(run, rest), F.regexp_extract_all(run, F.lit(PART), F.lit(0))))
+        worth = F.filter(strings, lambda x: (F.length(x) >= 20) & x.rlike("[0-9]") & x.rlike("[A-Za-z]"))
+        tests = F.transform(worth, tested)
+        return F.array(F.struct(start.alias("start"), end.alias("end"), tests.alias("tests")).cast(LONG))
 
     return matches(text, CANDIDATE, 0, make, LONG)
 
@@ -209,12 +222,12 @@ def find_secrets(
     )
     free = F.filter("long", lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
     rows = rows.select("doc_id", "known", free.alias("long"))
-    limits = ordinary_below(rows.select(F.inline("long")), false_discoveries)
+    limits = ordinary_below(rows.select(F.inline(F.flatten("long.tests"))), false_discoveries)
     limit = F.lit(0.0)
     added = F.array().cast(f"array<{SPAN}>")
     if limits:
         limit = F.create_map(*(F.lit(v) for pair in limits.items() for v in pair))
-        random = F.filter("long", lambda x: x["p"] > F.element_at(limit, x["size"]))
+        random = F.filter("long", lambda x: F.exists(x["tests"], lambda t: t["p"] > F.element_at(limit, t["size"])))
         added = F.transform(
             random,
             lambda x: F.struct(
