@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import ALPHANUMERIC, shingled, word_hashes
-from cellar.llm.support import row_key, slices
+from cellar.llm.support import row_key, shared_table, slices
 
 RADIUS, BLOCKS = 7, 4
 WORDS_AT_ONCE = 1 << 14
@@ -55,17 +55,29 @@ class Items:
     """Benchmark items, their shingles' weights, and indexes of fingerprints by size and of
     rare shingles, one of which every passage as similar as ``least`` has."""
 
-    def __init__(self, ids: list, texts: list[str], shingle: int, least: float = 0.8) -> None:
+    def __init__(
+        self,
+        ids: list,
+        texts: list[str],
+        shingle: int,
+        least: float = 0.8,
+        holders: dict[int, int] | None = None,
+        all_items: int | None = None,
+    ) -> None:
+        """Where these are not all items, ``all_items`` is how many there are, and ``holders``
+        how many of them have each shingle; shingles of one item alone may be left out."""
         words, bounds = words_of(texts)
         self.shingle = shingle
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         self.ids = ids
         shingles = [set(shingled(w, shingle).tolist()) for w in self.words]
-        holders = Counter(s for own in shingles for s in own)
-        self.new = float(np.log1p(len(ids)))
-        self.weights = {s: float(np.log1p(len(ids) / n)) for s, n in holders.items()}
+        if holders is None:
+            holders = Counter(s for own in shingles for s in own)
+        all_items = all_items or len(ids)
+        self.new = float(np.log1p(all_items))
+        self.weights = {s: float(np.log1p(all_items / holders.get(s, 1))) for own in shingles for s in own}
         self.shingles = shingles
-        self.totals = np.array([sum(map(self.weights.get, own)) for own in shingles])
+        self.totals = np.array([sum(map(self.weights.get, sorted(own))) for own in shingles])
         self.known = np.array(sorted(self.weights), np.uint64)
         self.known_weights = np.array([self.weights[s] for s in self.known.tolist()])
         self.lengths = np.array([len(own) for own in self.words])
@@ -185,11 +197,11 @@ class Items:
         return place
 
     def similarity(self, passage: np.ndarray, item: int) -> float:
-        """Weighted Jaccard similarity of the passage's and the item's shingles."""
+        """Weighted Jaccard similarity of the passage's and the item's shingles. Those that the
+        item doesn't have weigh as much as the rarest, whatever other items have them."""
         ours, theirs = set(shingled(passage, self.shingle).tolist()), self.shingles[item]
-        weigh = self.weights.get
-        both = sum(weigh(s, self.new) for s in ours & theirs)
-        return both / sum(weigh(s, self.new) for s in ours | theirs) if ours else 0.0
+        both = sum(self.weights[s] for s in sorted(ours & theirs))
+        return both / (self.totals[item] + self.new * len(ours - theirs)) if ours else 0.0
 
 
 def find_benchmark_items(
@@ -205,29 +217,55 @@ def find_benchmark_items(
     place where it is most similar. Texts without any have no row.
 
     ``benchmark`` has ``item_id, text``. Items go through the texts in passes of about
-    ``items_at_once``, so what a task holds stays small however many there are. Items and
+    ``items_at_once``, so what a task holds stays small however many there are; shingles are
+    weighed by all items, so the passes don't change what is found. Items and
     texts that are null or have no words match nothing. Repeated rows each have their own.
     """
     kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, id_column), (benchmark, "item_id")))
     result = f"doc_id {kind}, item_id {item_kind}, similarity double, first_word long, n_words long"
-    passes = max(1, -(-benchmark.count() // items_at_once))
+    benchmark = benchmark.where("text is not null").select("item_id", "text").distinct()
+    all_items = benchmark.count()
+    passes = max(1, -(-all_items // items_at_once))
+    benchmark = benchmark.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    if passes > 1:
+        held = shared_table(_item_shingles(benchmark, shingle), "item-shingles")
+        common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+        common = shared_table(common, "common-shingles")
     found = docs.sparkSession.createDataFrame([], result)
     for number in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        rows = part.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
+        rows = benchmark.where(F.col("pass") == number).orderBy("item_id", "text").collect()
         if rows:
-            items = Items([r.item_id for r in rows], [r.text for r in rows], shingle, least_similarity)
+            holders = None
+            if passes > 1:
+                own = held.where(F.col("pass") == number).select("shingle").distinct().join(common, "shingle")
+                holders = {r.shingle % 2**64: r.n for r in own.collect()}
+            ids, texts = [r.item_id for r in rows], [r.text for r in rows]
+            items = Items(ids, texts, shingle, least_similarity, holders, all_items)
             hits = docs.select(id_column, text_column).mapInArrow(_search(docs, items, least_similarity), result)
             found = hits if passes == 1 else found.union(hits)
     return found
 
 
+def _item_shingles(benchmark: DataFrame, size: int) -> DataFrame:
+    """``pass, shingle``: the distinct shingles of each item."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            words, bounds = words_of(batch.column(1).to_pylist())
+            sets = [np.unique(shingled(words[a:b], size)) for a, b in zip(bounds[:-1], bounds[1:])]
+            number = np.repeat(batch.column(0).to_numpy(), [len(own) for own in sets])
+            columns = [pa.array(number), pa.array(np.concatenate(sets).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["pass", "shingle"])
+
+    return benchmark.select("pass", "text").mapInArrow(cut, "pass long, shingle long")
+
+
 def _search(docs: DataFrame, items: Items, least: float):
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        reach = items.sizes[-1] if items.sizes else 1
+        reach = int(max(items.lengths, default=1)) or 1
         for batch in slices(batches, 1 << 20):
             words, bounds = words_of(batch.column(1).to_pylist())
             best: dict[tuple[int, int], tuple[float, int]] = {}

@@ -99,5 +99,7 @@ def test_edited_passages_equal_brute_force(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     found = find_benchmark_items(docs, benchmark).collect()
+    in_passes = find_benchmark_items(docs, benchmark, items_at_once=9).collect()
+    assert sorted(in_passes) == sorted(found)
     assert {(r.doc_id, r.item_id) for r in found} == set(want)
     assert all(abs(r.similarity - want[r.doc_id, r.item_id][0]) < 1e-9 for r in found)
