@@ -73,13 +73,12 @@ def fit_classifier(
 
     Each class gives ``texts_per_class`` labelled ids, chosen by a hash, and of their texts
     those of up to ``longest`` characters, which bounds what comes to the driver. Half of them,
-    in turn, build the dictionaries and half calibrate. Without any text of one class all
-    scores are 0.5.
+    in turn, build the dictionaries and half calibrate, each class weighing as much as it has of
+    all labelled ids. Without any text of one class all scores are 0.5.
     """
+    labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     chosen = [
         labels.where(F.col("label") == label)
-        .select("doc_id", "label")
-        .distinct()
         .orderBy(F.xxhash64("doc_id"))
         .limit(texts_per_class)
         for label in (1, 0)
@@ -94,7 +93,8 @@ def fit_classifier(
     model = CompressionClassifier(*(_dictionary(texts[::2], dictionary_size) for texts in by_class))
     held = [(model.difference(t.decode()), y) for y, texts in zip((1, 0), by_class) for t in texts[1::2]]
     if held:
-        model.slope, model.intercept = _logistic(*np.array(held, float).T)
+        share = labels.agg(F.avg("label")).first()[0]
+        model.slope, model.intercept = _logistic(*np.array(held, float).T, share)
     return model
 
 
@@ -107,10 +107,10 @@ def _dictionary(texts: list[bytes], size: int, block: int = CompressionClassifie
         return b"\n".join(blocks)[:size]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, share: float, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of a logistic regression, by Newton's method with a weak prior;
-    both classes weigh the same."""
-    weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+    ``share`` is what class 1 weighs of the whole."""
+    weight = np.where(y == 1, share / max(y.mean(), 1e-9), (1 - share) / max(1 - y.mean(), 1e-9))
     features, beta = np.column_stack([x * 100, np.ones_like(x)]), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(features @ beta, -30, 30)))

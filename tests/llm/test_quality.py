@@ -13,6 +13,7 @@ def test_held_out_accuracy(spark, data_root):
     right = scored.predicted == scored.quality
     assert right[scored.quality == 1].mean() > 0.9
     assert right[scored.quality == 0].mean() > 0.8
+    assert abs(scored.score.mean() - scored.quality.mean()) < 0.03
 
 
 def test_odd_rows_and_missing_labels(spark):
