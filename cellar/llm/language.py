@@ -14,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellar.llm.support import shared_table, slices
 
 BINS = 1 << 15
-LANGUAGES = 200  # at most so many languages are told apart, the most often declared ones
 # Neighbouring sequences overlap, so each counts for a third of an independent sign.
 WEIGHT = 1 / 3
-EVIDENCE = "row long, doc_id {}, declared string, host string, text_scores array<double>, signs long"
+EVIDENCE = "doc_id {}, declared string, host string, text string, text_scores array<double>, signs long"
 
 
 def language_code(declared: Column) -> Column:
@@ -43,15 +43,12 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return bins[real], owner[:-2][real]
 
 
-def sequence_model(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each the log-probability of every bin, from ``text, declared``.
+def sequence_model(texts: DataFrame, languages: list[str]) -> np.ndarray:
+    """For each of the languages the log-probability of every bin, from ``text, declared``.
 
-    Up to ``LANGUAGES * BINS`` sums come to the driver. Some texts are declared wrongly;
+    Up to ``BINS`` sums for each language come to the driver. Some texts are declared wrongly;
     they are few among those of any language and hardly move its frequencies.
     """
-    named = texts.where("declared is not null")
-    often = named.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES)
-    languages = sorted(r.declared for r in often.collect())
     place = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,12 +61,38 @@ def sequence_model(texts: DataFrame) -> tuple[list[str], np.ndarray]:
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
 
-    parts = named.select("text", "declared").mapInArrow(count, "at long, n long")
+    named = texts.where(F.col("declared").isin(languages)).select("text", "declared")
+    parts = named.mapInArrow(count, "at long, n long")
     rows = parts.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(len(languages) * BINS, 0.1)
     counts[rows.column("at").to_numpy()] += rows.column("n").to_numpy()
     counts = counts.reshape(len(languages), BINS)
-    return languages, np.log(counts / counts.sum(1, keepdims=True, initial=1e-300))
+    return np.log(counts / counts.sum(1, keepdims=True, initial=1e-300))
+
+
+def _add_scores(rows: DataFrame, model: np.ndarray, before: int, last: bool) -> DataFrame:
+    """The ``EVIDENCE`` rows with the texts' scores in the model's languages after those in
+    ``before`` others. The last time the texts, which nothing needs any more, become null."""
+    shared = rows.sparkSession.sparkContext.broadcast(model.astype(np.float32))
+    names = rows.columns
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            n = batch.num_rows
+            bins, owner = sequences(batch.column(3).to_pylist())
+            own = [np.bincount(owner, m[bins], n) for m in shared.value]
+            known = batch.column(4).flatten().to_numpy().reshape(n, before)
+            scores = np.column_stack([known, *own])
+            ends = pa.array(np.arange(n + 1, dtype=np.int32) * scores.shape[1])
+            columns = [
+                *batch.columns[:3],
+                pa.nulls(n, pa.string()) if last else batch.column(3),
+                pa.ListArray.from_arrays(ends, pa.array(scores.ravel().astype(np.float64))),
+                pa.array(np.bincount(owner, minlength=n).astype(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(read, rows.schema)
 
 
 def identify_languages(
@@ -79,11 +102,13 @@ def identify_languages(
     declared_column: str | None = None,
     host_column: str | None = None,
     least_probability: float = 0.5,
+    languages_at_once: int = 200,
 ) -> DataFrame:
     """``doc_id, language, probability, text_language, accepted`` for every row.
 
-    Languages are learned from rows that declare one, so some must. ``text_language`` is what
-    the text alone says. A row is accepted when one language has ``least_probability`` and
+    All languages that any row declares are learned, so some row must declare one. The texts are
+    read once for every ``languages_at_once`` of them, which bounds the model that a task holds
+    and changes no result. ``text_language`` is what the text alone says. A row is accepted when one language has ``least_probability`` and
     its text reads more like that language than like letters drawn evenly. Texts without
     letters, null ones included, are not accepted; neither is any row if none declares a
     language. A missing declaration or host says nothing. Repeated rows come out as often as
@@ -92,35 +117,31 @@ def identify_languages(
     nothing = F.lit(None).cast("string")
     kind = rows.schema[id_column].dataType.simpleString()
     texts = rows.select(
-        F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("doc_id"),
         (language_code(F.col(declared_column)) if declared_column else nothing).alias("declared"),
         (F.lower(F.col(host_column)) if host_column else nothing).alias("host"),
         F.col(text_column).alias("text"),
     )
-    languages, model = sequence_model(texts.select("text", "declared"))
+    # Codes have two or three letters, so there are at most 18252.
+    languages = sorted(r.declared for r in texts.select("declared").distinct().collect() if r.declared)
     if not languages:
         empty = [F.lit(None).cast(t).alias(n) for n, t in (("language", "string"), ("probability", "double"), ("text_language", "string"))]
         return texts.select("doc_id", *empty, F.lit(False).alias("accepted"))
-    shared = rows.sparkSession.sparkContext.broadcast(model.astype(np.float32))
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
-            bins, owner = sequences(batch.column(4).to_pylist())
-            n = batch.num_rows
-            scores = np.stack([np.bincount(owner, m[bins], n) for m in shared.value], 1)
-            ends = np.arange(n + 1, dtype=np.int32) * len(shared.value)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel().astype(np.float64)))
-            signs = pa.array(np.bincount(owner, minlength=n).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], column, signs], ["row", "doc_id", "declared", "host", "text_scores", "signs"]
-            )
+    evidence = texts.select("*", F.array().cast("array<double>"), F.lit(0).cast("long")).to(
+        StructType.fromDDL(EVIDENCE.format(kind))
+    )
+    for before in range(0, len(languages), languages_at_once):
+        model = sequence_model(texts, languages[before : before + languages_at_once])
+        last = before + languages_at_once >= len(languages)
+        evidence = _add_scores(evidence, model, before, last)
+        if not last:
+            evidence = shared_table(evidence, "language-scores")
 
     names = F.array(*map(F.lit, languages))
     best = F.array_position("text_scores", F.array_max("text_scores")).cast("int")
     suffix = F.regexp_extract("host", r"\.([a-z]+)$", 1)
     read_rows = shared_table(
-        texts.mapInArrow(read, EVIDENCE.format(kind))
+        evidence.drop("text")
         .withColumn("place", F.when(F.col("signs") > 0, best))
         .withColumn("suffix", F.when(suffix != "", suffix))
         .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$|^([^.]+)$", 0)),
@@ -129,8 +150,12 @@ def identify_languages(
 
     def shares(key: str, smoothing: float) -> DataFrame:
         """By value of ``key``, how many rows of each language it has, as an array."""
-        return read_rows.where(F.col(key).isNotNull() & F.col("place").isNotNull()).groupBy(key).agg(
-            F.array(*(F.count(F.when(F.col("place") == i + 1, 1)) + F.lit(smoothing) for i in range(len(languages)))).alias(f"{key}_n")
+        counts = read_rows.where(F.col(key).isNotNull() & F.col("place").isNotNull()).groupBy(key, "place").count()
+        by_place = F.map_from_entries(F.collect_list(F.struct("place", "count")))
+        every = F.sequence(F.lit(1), F.lit(len(languages)))
+        return counts.groupBy(key).agg(by_place.alias("n")).select(
+            key,
+            F.transform(every, lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0)) + F.lit(smoothing)).alias(f"{key}_n"),
         )
 
     total = read_rows.where("place is not null").groupBy("place").count().collect()

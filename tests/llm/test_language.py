@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from cellar.llm.language import identify_languages
@@ -48,6 +50,20 @@ def test_declaration_suffix_and_host_decide_what_the_text_does_not(spark):
     assert all(by_id[i].language == ["en", "de", "fr"][i % 3] and by_id[i].accepted for i in range(600))
 
 
+def test_every_declared_language_is_told_apart(spark):
+    """More languages than one reading of the texts holds; their words are made up."""
+    rng = random.Random(3)
+    codes = [a + b for a in "abcdefghijklmnop" for b in "uvwxyz"[:5]]
+    words = {c: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(30)] for c in codes}
+    rows = [(i, " ".join(rng.choices(words[codes[i % 80]], k=40)), codes[i % 80] if i < 800 else None) for i in range(960)]
+    docs = spark.createDataFrame([*rows, (1000, "x y " * 100_000, None)], "doc_id long, text string, lang string")
+    at_once = identify_languages(docs, declared_column="lang").collect()
+    in_passes = identify_languages(docs, declared_column="lang", languages_at_once=33).collect()
+    assert sorted(r[:2] + r[3:] for r in at_once) == sorted(r[:2] + r[3:] for r in in_passes)
+    found = {r.doc_id: r.language for r in in_passes if r.accepted}
+    assert all(found.get(i) == codes[i % 80] for i in range(960))
+
+
 def test_nothing_declared_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     assert [(r.language, r.accepted) for r in identify_languages(docs).collect()] == [(None, False)] * 2
