@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cellar.llm.support import shared_table, slices
 
@@ -75,6 +75,8 @@ def _add_scores(rows: DataFrame, model: np.ndarray, before: int, last: bool) ->
     ``before`` others. The last time the texts, which nothing needs any more, become null."""
     shared = rows.sparkSession.sparkContext.broadcast(model.astype(np.float32))
     names = rows.columns
+    # Texts become null even if the input's never are.
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20):
@@ -92,7 +94,7 @@ def _add_scores(rows: DataFrame, model: np.ndarray, before: int, last: bool) ->
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return rows.mapInArrow(read, rows.schema)
+    return rows.mapInArrow(read, schema)
 
 
 def identify_languages(

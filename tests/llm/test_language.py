@@ -68,3 +68,11 @@ def test_nothing_declared_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     assert [(r.language, r.accepted) for r in identify_languages(docs).collect()] == [(None, False)] * 2
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_columns_that_are_never_null(spark):
+    rows = [(i, text, code) for i, (code, text) in enumerate(TEXTS.items())]
+    docs = spark.createDataFrame(rows, "doc_id long not null, text string not null, lang string not null")
+    for at_once in (1, 200):
+        found = identify_languages(docs, declared_column="lang", languages_at_once=at_once)
+        assert {r.doc_id: r.language for r in found.collect()} == {i: code for i, _, code in rows}
