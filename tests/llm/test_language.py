@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cellar.llm.language import identify_languages
+from cellar.llm.queries import page_languages
 
 TEXTS = {
     "en": "the cat and the dog are sleeping in the house with all of their friends",
@@ -76,3 +77,13 @@ def test_columns_that_are_never_null(spark):
     for at_once in (1, 200):
         found = identify_languages(docs, declared_column="lang", languages_at_once=at_once)
         assert {r.doc_id: r.language for r in found.collect()} == {i: code for i, _, code in rows}
+
+
+def test_pages_with_and_without_markup(spark, scratch):
+    page = '<html lang="{}"><script>var the = 1</script><p>{}</p></html>'
+    rows = [(i, f"https://example.com/{i}", page.format(*row)) for i, row in enumerate(TEXTS.items())]
+    rows += [(3, None, None), (4, "https://example.com/4", TEXTS["de"])]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: (r.language, r.accepted) for r in page_languages(spark, scratch).collect()}
+    assert got.pop(3)[1] is False
+    assert got == {0: ("en", True), 1: ("de", True), 2: ("fr", True), 4: ("de", True)}
