@@ -1,6 +1,7 @@
 """Language-model scoring with a hierarchical Pitman-Yor model.
 
-Words are drawn in a restaurant that holds every word of the training texts. Its new tables
+Each word is drawn in the restaurant of the word before it, whose new tables get their words
+from a restaurant that holds every word of the training texts. Its new tables in turn
 get their words from a speller: byte by byte, from restaurants of the preceding bytes, where
 each context shares the restaurant of the next shorter one as its parent. Seating is sampled by Gibbs sweeps: each sweep seats
 the customers of every word anew, given the speller and the tables of the sweep before, and
@@ -14,6 +15,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import md5
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from cellar.llm.support import shared_table, slices
 
 END = b"\n"  # the token after a text's last word; no word can be equal to it
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.75, 2.0  # of the restaurants that follow a word
 ORDER = 4  # bytes that the speller looks at: three of context and the one it predicts
 
 
@@ -183,6 +187,81 @@ def count_words(docs: DataFrame, training: Column, text_column: str = "text") ->
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class Codes(dict):
+    """A 64-bit code for each word, remembered for up to a million of them."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        code = self[word] = int.from_bytes(md5(word).digest()[:8], "big", signed=True)
+        return code
+
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all tokens, and how many each text has."""
+        parts = [tokens(text) for text in texts]
+        lengths = np.array([len(part) for part in parts])
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(parts)), np.int64, lengths.sum()), lengths
+
+
+def word_code(word: str) -> Column:
+    """The code that :class:`Codes` gives the words of a column."""
+    return F.conv(F.substring(F.md5(word), 1, 16), 16, -10).cast("long")
+
+
+def pair_codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One code for each word together with the one before it."""
+    return context ^ ((word << 1) | (word < 0))
+
+
+def pair_code(context: str, word: str) -> Column:
+    """:func:`pair_codes` for columns."""
+    turned = F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63))
+    return F.col(context).bitwiseXOR(turned)
+
+
+def count_pairs(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
+    """``context, word, n``: how often each word follows each other in the training texts, by their
+    codes. A text's first word follows the end token."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for batch in slices(batches, 16 << 20):
+            words, _ = codes.of(batch.column(0).to_pylist())
+            contexts = np.roll(words, 1)  # every text ends with the end token
+            _, at, n = np.unique(pair_codes(contexts, words), return_index=True, return_counts=True)
+            order = np.argsort(contexts[at])  # equal neighbours take less room in the shuffle
+            at, n = at[order], n[order]
+            for start in range(0, len(at), 200_000):
+                part = slice(start, start + 200_000)
+                columns = [contexts[at[part]], words[at[part]], n[part]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "word", "n"])
+
+    parts = docs.where(training).select(text_column).mapInArrow(count, "context long, word long, n long")
+    return parts.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def seat_pairs(pairs: DataFrame, values: DataFrame, opened: DataFrame, seed: int) -> DataFrame:
+    """``pairs`` with ``tables`` drawn anew, given the words' probabilities and the tables that each
+    context had. A word that followed once has one table."""
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, pull = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            tables = seat(n, pull, CONTEXT_DISCOUNT, np.random.default_rng(seed)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["context", "word", "n", "tables"])
+
+    repeated = with_pull(pairs.where("n > 1").select("context", "word", "n"), values, opened)
+    drawn = repeated.mapInArrow(draw, "context long, word long, n long, tables long")
+    return drawn.unionByName(pairs.where("n = 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables")))
+
+
+def with_pull(pairs: DataFrame, values: DataFrame, opened: DataFrame) -> DataFrame:
+    """``pairs`` with ``pull``, the mass that new tables of the context give the word."""
+    chance = values.where("n > 0").select(word_code("word").alias("word"), F.pow(F.lit(10.0), "score").alias("chance"))
+    new = F.col("opened") * CONTEXT_DISCOUNT + CONTEXT_STRENGTH
+    return pairs.join(chance, "word").join(opened, "context").select(*pairs.columns, (new * F.col("chance")).alias("pull"))
+
+
 def _spell_tables(known: DataFrame, model: PitmanYor | None, seed: int) -> DataFrame:
     """``code, n``: the speller's customers, one spelling for each table of each word. Before
     there is a model every word has one table."""
@@ -245,19 +324,60 @@ def fit(words: DataFrame, sweeps: int = 3, kept: int = 2, least_share: float = 2
 
 def word_values(words: DataFrame, model: PitmanYor, train_tokens: int, vocabulary: int) -> DataFrame:
     """``word, n, base, score``: each word's log10 probability by smoothed counts (half a
-    count added to each) and by the model."""
+    count added to each) and by the model. Where ``words`` has ``customers``, those sat down in
+    the model's restaurant, otherwise all ``n`` did."""
+    customers = "customers" if "customers" in words.columns else "n"
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def value(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20):
             counts = batch.column(1).to_numpy()
             base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-            score = shared.value.log_probability(batch.column(0).to_pylist(), counts)
+            score = shared.value.log_probability(batch.column(0).to_pylist(), batch.column(2).to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(base), pa.array(score)], ["word", "n", "base", "score"]
             )
 
-    return words.select("word", "n").mapInArrow(value, "word binary, n long, base double, score double")
+    return words.select("word", "n", F.col(customers).alias("customers")).mapInArrow(value, "word binary, n long, base double, score double")
+
+
+def fit_contexts(words: DataFrame, pairs: DataFrame, train_tokens: int, vocabulary: int, sweeps: int = 1) -> DataFrame:
+    """``key, known, n, base, score``: what each word and each pair of words adds to a text's scores.
+
+    The tables of all contexts are the customers of the words' restaurant. At first every pair has
+    one; each sweep draws them anew, given the words' probabilities, and then fits these again.
+
+    A word ``w`` after ``u`` has the probability ``own(u, w) + rest(u) * chance(w)``. Every token is
+    once a word and once a context, so words add the logarithms of ``chance`` and ``rest``, and pairs
+    that were learned add what ``own`` makes of it.
+    """
+    tables = pairs.withColumn("tables", F.lit(1).cast("long"))
+    for seed in range(sweeps + 1):
+        if seed:
+            tables = shared_table(seat_pairs(pairs, values, opened, seed), "context-tables")
+        sent = tables.groupBy("word").agg(F.sum("tables").alias("customers")).withColumnRenamed("word", "code")
+        seated = words.withColumn("code", word_code("word")).join(sent, "code", "left")
+        seated = shared_table(seated.select("word", "n", F.coalesce("customers", F.lit(0)).alias("customers")), "customers")
+        model = fit(seated.select("word", F.col("customers").alias("n")))
+        values = shared_table(word_values(seated, model, train_tokens, vocabulary), "word-values")
+        opened = tables.groupBy("context").agg(F.sum("tables").alias("opened"))
+        opened = shared_table(opened, "contexts")
+
+    known = values.where("n > 0").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
+    unknown = F.lit(float(np.log10(max(1 - known, 1 / (train_tokens + 1)))))
+    new = F.col("opened") * CONTEXT_DISCOUNT + CONTEXT_STRENGTH
+    rest = F.log10(new / (F.col("n") + CONTEXT_STRENGTH))
+    by_word = values.withColumn("key", word_code("word")).join(opened.withColumnRenamed("context", "key"), "key", "left")
+    by_word = by_word.select(
+        "key", (F.col("n") > 0).cast("int").alias("known"), "n", "base",
+        F.when(F.col("n") > 0, F.col("score") + rest).otherwise(unknown).alias("score"),
+    )
+    own = F.col("n") - F.col("tables") * CONTEXT_DISCOUNT
+    by_pair = with_pull(tables, values, opened).select(
+        pair_code("context", "word").alias("key"), F.lit(0).alias("known"), "n", F.lit(0.0).alias("base"),
+        F.log10(own / F.col("pull") + 1).alias("score"),
+    )
+    return by_word.unionByName(by_pair)
 
 
 def score_documents(
@@ -265,7 +385,7 @@ def score_documents(
     training: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    frequent_words: int = 300_000,
+    frequent_words: int = 1_000_000,
 ) -> DataFrame:
     """Learn from the texts where ``training`` holds and score all whole texts.
 
@@ -274,69 +394,66 @@ def score_documents(
     the training texts don't have counts as "some unknown word", so the two can be compared.
     Without training texts there is nothing to score by, and both scores are null.
 
-    The ``frequent_words`` most frequent words, most of all tokens, are looked up where the
+    Up to ``frequent_words`` of the most frequent words and pairs of words are looked up where the
     texts are read; a join finds the values of all others, none of which is frequent.
     """
     words = shared_table(count_words(docs, training, text_column), "words")
     train_tokens, vocabulary = words.where("n > 0").agg(F.sum("n"), F.count("*")).first()
     if train_tokens:
-        values = word_values(words, fit(words), train_tokens, vocabulary)
-        values = shared_table(values, "word-values")
-        known = values.where("n > 0").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
-        unknown = F.lit(float(np.log10(max(1 - known, 1 / (train_tokens + 1)))))
-        values = values.withColumn("score", F.when(F.col("n") > 0, F.col("score")).otherwise(unknown))
+        pairs = shared_table(count_pairs(docs, training, text_column), "word-pairs")
+        values = shared_table(fit_contexts(words, pairs, train_tokens, vocabulary), "values")
     else:
-        values = words.selectExpr("word", "n", "0D base", "0D score")
-    often = values.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(often)
+        values = words.select(word_code("word").alias("key"), F.lit(0).alias("known"), "n", F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
+    sizes = values.groupBy("n").count().toArrow().to_pandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["count"].cumsum() <= frequent_words]
+    often = F.col("n") >= (int(fits.min()) if len(fits) else (1 << 62))
+    top = values.where(often).toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("key", "known", "base", "score")])
     kind = docs.schema[id_column].dataType.simpleString()
-    columns = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
+    columns = ["row", "key", "doc_id", "n_tokens", "n_known", "base", "score"]
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _lookup(shared.value)
-        for batch in slices(batches):
-            out: list[list] = [[] for _ in columns[2:]]
-            rows, ids = [], []
-            for i, text in enumerate(batch.column(2).to_pylist()):
-                counts = Counter(tokens(text))
-                n_known, base, score, rest = 0, 0.0, 0.0, []
-                for word, times in counts.items():
-                    value = known.get(word)
-                    if value is None:
-                        rest.append((word, times, 0, 0, 0.0, 0.0))
-                    else:
-                        n_known += times * value[0]
-                        base += times * value[1]
-                        score += times * value[2]
-                # A text's own sums travel under a name that no word has.
-                name = b"\n%d" % batch.column(0)[i].as_py()
-                rest.append((name, 0, counts.total(), n_known, base, score))
-                for column, part in zip(out, zip(*rest)):
-                    column += part
-                rows += [i] * len(rest)
-                ids += [None] * (len(rest) - 1) + [i]
-            arrays = [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(ids, pa.int64()))]
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            arrays += [pa.array(column, k) for column, k in zip(out, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, columns)
+        codes = Codes()
+        keys, *known = shared.value
+        for batch in slices(batches, 1 << 20):
+            words, lengths = codes.of(batch.column(2).to_pylist())
+            wanted = np.concatenate([words, pair_codes(np.roll(words, 1), words)])
+            owner = np.tile(np.repeat(np.arange(len(lengths)), lengths), 2)
+            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            found = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+            sums = [np.bincount(owner[found], column[at[found]], len(lengths)) for column in known]
+            others = np.flatnonzero(~found)
+            # A text's own sums come first, then a row for each word and pair still to be found.
+            rows = batch.column(0).to_numpy()
+            own = [batch.column(1), pa.array(lengths), pa.array(sums[0].astype(np.int64)), *(pa.array(s.astype(np.float64)) for s in sums[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([rows, rows[owner[others]]])),
+                    pa.array(np.concatenate([rows, wanted[others]])),
+                    *(pa.concat_arrays([column, pa.nulls(len(others), column.type)]) for column in own),
+                ],
+                columns,
+            )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), id_column, text_column).mapInArrow(
-        look_up,
-        f"row long, doc_id {kind}, word binary, times long, n_tokens long, n_known long, "
-        "base double, score double",
+        look_up, f"row long, key long, doc_id {kind}, n_tokens long, n_known long, base double, score double"
     )
-    rare = values.select("word", "n", F.col("base").alias("base1"), F.col("score").alias("score1"))
-    times = F.col("times")
+    rare = values.where(~often).select("key", *(F.col(c).alias(f"{c}1") for c in ("known", "base", "score")))
+
+    def total(own: str, one: str) -> Column:
+        value = F.when(F.col("n_tokens").isNull(), F.col(one)).otherwise(F.col(own))
+        return F.sum(F.coalesce(value, F.lit(0)))
+
     result = (
-        parts.join(rare, "word", "left")
+        parts.join(rare, "key", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
+            total("n_known", "known1").alias("n_known"),
             F.lit(train_tokens or 0).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + F.coalesce(times * F.col("base1"), F.lit(0.0))).alias("base_score"),
-            F.sum(F.col("score") + F.coalesce(times * F.col("score1"), F.lit(0.0))).alias("score"),
+            total("base", "base1").alias("base_score"),
+            total("score", "score1").alias("score"),
         )
         .drop("row")
     )
@@ -344,15 +461,3 @@ def score_documents(
         return result
     nothing = F.lit(None).cast("double")
     return result.withColumns({"base_score": nothing, "score": nothing})
-
-
-_LOOKUPS: dict[int, dict] = {}
-
-
-def _lookup(table: pa.Table) -> dict[bytes, tuple[int, float, float]]:
-    """The table as a dictionary, made once in a Python worker."""
-    if id(table) not in _LOOKUPS:
-        _LOOKUPS.clear()
-        words, n, base, score = (table.column(c).to_pylist() for c in ("word", "n", "base", "score"))
-        _LOOKUPS[id(table)] = dict(zip(words, zip((int(x > 0) for x in n), base, score)))
-    return _LOOKUPS[id(table)]

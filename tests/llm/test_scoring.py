@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.llm.scoring import fit, score_documents, seat, word_values
+from cellar.llm.scoring import END, Codes, count_pairs, count_words, fit, fit_contexts, pair_codes, score_documents, seat, word_values
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -66,3 +66,28 @@ def test_nothing_to_learn_from(spark):
     row = score_documents(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, None, None)
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_are_scored_by_the_word_before(spark):
+    rows = [(i, "the cat sat on a mat") for i in range(30)] + [(i, "a dog ran to the door") for i in range(30, 60)]
+    rows += [(100, "the cat sat on a mat"), (101, "mat a on sat cat the"), (102, "The CAT xyzzy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for frequent in (0, 3, 100_000):
+        got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") < 100, frequent_words=frequent).collect()}
+        assert got[100].base_score == pytest.approx(got[101].base_score)
+        assert got[100].score > got[101].score + 5
+        assert got[100].score == pytest.approx(got[0].score)
+        assert got[102].score < got[102].n_known * -0.1
+
+
+def test_probabilities_after_each_word_add_up(spark):
+    docs = spark.createDataFrame([(i, "a b a c b b a d"[: 3 + 2 * (i % 7)]) for i in range(40)] + [(-1, "new")], "doc_id long, text string")
+    learns = F.col("doc_id") >= 0
+    words = count_words(docs, learns)
+    n = words.agg(F.sum("n")).first()[0]
+    values = {r.key: r.score for r in fit_contexts(words, count_pairs(docs, learns), n, 5).collect()}
+    codes = [Codes()[w] for w in (b"a", b"b", b"c", b"d", END, b"new")]
+    # What a word adds holds a factor of its own as context. It changes no eigenvalue, and the
+    # largest one is 1 if after each word the probabilities of all words add up to 1.
+    after = [[10 ** (values[w] + values.get(int(pair_codes(np.int64(u), np.int64(w))), 0.0)) for w in codes] for u in codes]
+    assert max(abs(np.linalg.eigvals(after))) == pytest.approx(1, abs=1e-9)
