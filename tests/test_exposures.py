@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -114,6 +117,32 @@ def test_equal_labels_are_certain(spark, scratch, label):
     assert {r["probability"] for r in predict_clicks(examples, fit_click_model(examples, f"{scratch}/model")).collect()} == {float(label)}
 
 
+MANY_INPUTS = """
+import sys
+from pyspark.sql import functions as F
+from cellar.plans.click_model import fit_click_model, predict_clicks
+from cellar.session import build_session
+
+spark = build_session("local[2]", **{
+    "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.driver.maxResultSize": "300k"})
+value = F.struct(F.lit("a").alias("name"), F.col("id").cast("string").alias("value"))
+rows = spark.range(0, 40000, 1, 2).select(
+    (F.col("id") % 4 == 0).cast("int").alias("label"), F.array(F.array(value), F.array(value)).alias("groups"))
+scored = predict_clicks(rows, fit_click_model(rows, sys.argv[1]))
+print("mean", scored.agg(F.avg("probability")).first()[0])
+"""
+
+
+def test_weights_stay_off_the_driver(scratch):
+    """40000 inputs are more than the driver takes here."""
+    run = subprocess.run(
+        [sys.executable, "-c", MANY_INPUTS, f"{scratch}/model"],
+        cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300,
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert float(run.stdout.split("mean")[1]) == pytest.approx(0.25, abs=1e-6)
+
+
 def test_a_missing_feature_shows_as_zeros(spark):
     day = 86400
     rows = [("item", i, T0 + d * day, name, value) for i, d, name, value in [(1, 0, "a", "4"), (2, 0, "a", "8"), (1, 0, "b", "x"), (1, 2, "b", "5"), (1, 3, "a", "1")]]
