@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -50,6 +51,26 @@ def test_same_ids_as_the_reference_library(ranks, reference):
         assert bpe.decode(ids) == text
 
 
+def test_many_texts_together(ranks, reference):
+    """Each different piece is read once, wherever it stands, also next to the ends of texts."""
+    bpe = ByteBpe(ranks, max_words=700)
+    bpe.transducer.window = 24
+    texts = ["a\n ", "b", " ", " c", "d \u3000 e", "f\u00a0 g  h", None, "", *made_up_texts(4000)] * 2
+    read = []
+    encode_all = bpe.transducer.encode_all
+    bpe.transducer.encode_all = lambda pieces: read.append(pieces) or encode_all(pieces)
+    ids, counts = bpe.encode_all(pa.array(texts))
+    ends = counts.cumsum()
+    for text, end, n in zip(texts, ends, counts):
+        assert ids[end - n : end].tolist() == reference.encode_ordinary(text or ""), repr(text)
+    assert all(len(set(pieces)) == len(pieces) for pieces in read)
+
+    lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids))
+    assert bpe.decode_all(lists.slice(3)).to_pylist() == [text or "" for text in texts[3:]]
+    half = [i for i, token in bpe.tokens.items() if token == b"\xc3"]  # made up: a character without its end
+    assert bpe.decode_all(pa.array([half, [ids[0]], None], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "a", ""]
+
+
 def test_stream_cut_within_characters():
     data = "aé漢😀".encode() * 3
     for size in range(1, 6):
