@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.shingles import components, mixed, shingle_sets
@@ -64,9 +64,12 @@ def frequent_shingles(docs: DataFrame, shingle: int, most: int = 100_000) -> np.
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 16 << 20):
             sets = [s for part in slices([batch], 1 << 20) for s in shingle_sets(part.column(0).to_pylist(), shingle)]
-            hashes, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n > max(3, len(sets) // 500)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[often]), pa.array(n[often])], ["hash", "n"])
+            least, hashes = max(3, len(sets) // 500), np.concatenate(sets)
+            del sets
+            hashes.sort()
+            often = np.unique(hashes[least:][hashes[least:] == hashes[: max(len(hashes) - least, 0)]])
+            n = np.searchsorted(hashes, often, "right") - np.searchsorted(hashes, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(n)], ["hash", "n"])
 
     counts = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "hash").limit(most).toArrow()
@@ -127,7 +130,8 @@ def proved(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Dat
             right = [similar(a, b, percent) for a, b in zip(one, two)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(right, pa.bool_()))
 
-    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+    # Short rows go to the texts, so that these are moved once less.
+    joined = first.join(broadcast_if_small(pairs), "a").join(second, "b").select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(prove, "a long, b long")
 
 
@@ -189,6 +193,20 @@ def _has_new_pair(rows: list[tuple], met: set[tuple[int, int]], percent: int, mo
     return new
 
 
+def _pairs_of(sets: str, percent: int) -> Column:
+    """The pairs ``a, b`` of different components and fitting sizes in a small tile's array of rows."""
+
+    def partners(x: Column) -> Column:
+        def meets(y: Column) -> Column:
+            sides = (x["side"] != y["side"]) | (x["side"] == 0)
+            sizes = F.least(x["size"], y["size"]) * 100 >= F.greatest(x["size"], y["size"]) * percent
+            return (x["doc_id"] < y["doc_id"]) & (x["component"] != y["component"]) & sides & sizes
+
+        return F.transform(F.filter(sets, meets), lambda y: F.struct(x["doc_id"].alias("a"), y["doc_id"].alias("b")))
+
+    return F.flatten(F.transform(sets, partners))
+
+
 def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs under one key in different components that their bitmaps don't rule out, or with
     ``nearest`` only the closest one of each row in a tile.
@@ -237,8 +255,13 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool
     tiles = within.union(across(above, "block", "other", 1, 0)).union(across(below, "other", "block", 2, -1))
     tile = ["key", "band", "i", "j"]
     whole = Window.partitionBy(*tile)
-    ends = tiles.withColumns({"first": F.min("component").over(whole), "last": F.max("component").over(whole)})
-    open_tiles = ends.where("first < last").select(*tile, *fields).join(bitmaps.select("doc_id", "bitmap"), "doc_id")
+    ends = {"first": F.min("component"), "last": F.max("component"), "rows": F.count("*")}
+    met = tiles.withColumns({name: end.over(whole) for name, end in ends.items()}).where("first < last")
+    # Similar sets share many keys, so most tiles are small and hold the same few pairs. These are
+    # listed without bitmaps, and only different ones are joined with them.
+    few = met.where("rows <= 3").groupBy(*tile).agg(F.collect_list(F.struct(*fields)).alias("sets"))
+    few = few.select(F.explode(_pairs_of("sets", percent)).alias("pair")).select("pair.*").distinct()
+    open_tiles = met.where("rows > 3").select(*tile, *fields).join(bitmaps.select("doc_id", "bitmap"), "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, name = [], None
@@ -259,7 +282,8 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool
                 held.append(row)
         yield from pairs(held)
 
-    return open_tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long").distinct()
+    many = open_tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long")
+    return many.union(plausible(few, bitmaps, percent)).distinct()
 
 
 def linked_under_keys(

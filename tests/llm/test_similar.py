@@ -7,9 +7,10 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellar.llm import similar
-from cellar.llm.similar import drop_similar, link_similar
+from cellar.llm.similar import _pairs_of, drop_similar, link_similar
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -77,3 +78,12 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in link_similar(docs).collect()), key=str)
     assert got == [(3, 2, 3), (3, 2, 3), (4, 2, 3), (5, 0, 5), (None, 2, None)]
     assert link_similar(docs.limit(0)).count() == 0
+
+
+def test_pairs_of_a_small_group(spark):
+    """Each pair once, of different components and fitting sizes; rows of one side don't meet."""
+    schema = "sets array<struct<doc_id:long,size:int,component:long,side:int>>"
+    rows = [(1, 10, 1, 0), (2, 10, 2, 0), (3, 10, 1, 0), (4, 20, 4, 0)], [(5, 10, 5, 1), (6, 10, 6, 1), (7, 11, 7, 2)]
+    found = spark.createDataFrame([(r,) for r in rows], schema)
+    pairs = found.select(F.explode(_pairs_of("sets", 80)).alias("pair")).select("pair.*").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (2, 3), (5, 7), (6, 7)]
