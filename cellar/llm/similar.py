@@ -18,7 +18,7 @@ are found: no list of candidates is cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -207,11 +207,33 @@ def _pairs_of(sets: str, percent: int) -> Column:
     return F.flatten(F.transform(sets, partners))
 
 
+def _tiles_of_row() -> Column:
+    """The tiles ``band, i, j`` that a row of a block goes to, each with the side it stands on: one
+    for every block of its own band, and one for every block of the bands above and below."""
+    band, block = F.col("band"), F.col("block")
+
+    def tiles(blocks: str, tile: Callable[[Column], tuple[Column, ...]]) -> Column:
+        def named(other: Column) -> Column:
+            return F.struct(*(c.cast("int").alias(name) for name, c in zip(("band", "i", "j", "side"), tile(other))))
+
+        return F.when(F.col(blocks) > 0, F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), named))
+
+    def within(other: Column) -> tuple[Column, ...]:
+        side = F.when(block == other, 0).when(block < other, 1).otherwise(2)
+        return band, F.least(block, other), F.greatest(block, other), side
+
+    own = F.when(F.col("n") > 1, tiles("blocks", within))
+    # Tiles of two bands are told from those of one by a negative number.
+    above = tiles("above", lambda other: (-1 - band, block, other, F.lit(1)))
+    below = tiles("below", lambda other: (-band, other, block, F.lit(2)))
+    return F.flatten(F.array_compact(F.array(own, above, below)))
+
+
 def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs under one key in different components that their bitmaps don't rule out, or with
     ``nearest`` only the closest one of each row in a tile.
 
-    ``filed`` has ``key, doc_id, size, component``, and ``bitmaps`` has ``doc_id, bitmap``, which
+    ``filed`` is a stored table of ``key, doc_id, size, component``, and ``bitmaps`` has ``doc_id, bitmap``, which
     only rows that meet another component in their tile are joined with. A set of band n may be similar to
     sets of the bands n and n + 1, so it goes to both; a key's band with many sets is cut
     into blocks, and each two blocks are a tile of their own.
@@ -219,48 +241,24 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent))).cast("int")
     rows = filed.withColumn("band", band)
     counts = rows.groupBy("key", "band").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    # A row meets its own band in tiles (band, i, j), and the band above in tiles where it
-    # stands on side 2.
-    own = rows.join(counts.select("key", "band", "n", blocks.alias("blocks")), ["key", "band"])
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    own = own.withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    fields = ["doc_id", "size", "component", "side"]
-    within = own.where("n > 1").withColumn("other", other).select(
-        "key",
-        "band",
-        F.least("block", "other").alias("i"),
-        F.greatest("block", "other").alias("j"),
-        "doc_id",
-        "size",
-        "component",
-        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-    )
-    above = counts.select("key", (F.col("band") - 1).alias("band"), blocks.alias("above"))
-    below = counts.select("key", (F.col("band") + 1).alias("band"), blocks.alias("below"))
-
-    def across(near: DataFrame, i: str, j: str, side: int, low: int) -> DataFrame:
-        other = F.explode(F.sequence(F.lit(0), F.col(near.columns[2]) - 1))
-        met = own.join(near, ["key", "band"]).withColumn("other", other)
-        return met.select(
-            "key",
-            (-1 - F.col("band") - low).alias("band"),
-            F.col(i).alias("i"),
-            F.col(j).alias("j"),
-            *("doc_id", "size", "component"),
-            F.lit(side).alias("side"),
-        )
-
-    tiles = within.union(across(above, "block", "other", 1, 0)).union(across(below, "other", "block", 2, -1))
-    tile = ["key", "band", "i", "j"]
+    counts = counts.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    bands = Window.partitionBy("key").orderBy("band")
+    next_to = {"above": bands.rangeBetween(1, 1), "below": bands.rangeBetween(-1, -1)}
+    counts = counts.withColumns({name: F.max("blocks").over(one) for name, one in next_to.items()})
+    own = rows.join(counts, ["key", "band"])
+    own = own.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    tile, fields = ["key", "band", "i", "j"], ["doc_id", "size", "component", "side"]
+    tiles = own.select("key", "doc_id", "size", "component", F.explode(_tiles_of_row()).alias("tile"))
+    tiles = tiles.select("key", "tile.*", "doc_id", "size", "component")
     whole = Window.partitionBy(*tile)
     ends = {"first": F.min("component"), "last": F.max("component"), "rows": F.count("*")}
     met = tiles.withColumns({name: end.over(whole) for name, end in ends.items()}).where("first < last")
+    met = shared_table(met.select(*tile, *fields, "rows"), "tiles")
     # Similar sets share many keys, so most tiles are small and hold the same few pairs. These are
     # listed without bitmaps, and only different ones are joined with them.
     few = met.where("rows <= 3").groupBy(*tile).agg(F.collect_list(F.struct(*fields)).alias("sets"))
     few = few.select(F.explode(_pairs_of("sets", percent)).alias("pair")).select("pair.*").distinct()
+    few = shared_table(few, "small-tiles")
     open_tiles = met.where("rows > 3").select(*tile, *fields).join(bitmaps.select("doc_id", "bitmap"), "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +271,7 @@ def open_pairs(filed: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool
             for a, b in _tile_pairs(rows, percent, nearest):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-        for batch in batches:
+        for batch in slices(batches):
             columns = [batch.column(c).to_pylist() for c in (*tile, *fields, "bitmap")]
             for key, *row in zip(zip(*columns[:4]), *columns[4:]):
                 if key != name:
@@ -304,7 +302,7 @@ def linked_under_keys(
         if nearest:
             fullest = F.max_by("key", F.struct("n", "key")).alias("key")
             apart = apart.groupBy("doc_id").agg(fullest, *(F.first(c).alias(c) for c in ("size", "component")))
-        apart = apart.select("key", "doc_id", "size", "component")
+        apart = shared_table(apart.select("key", "doc_id", "size", "component"), "open-keys")
         pairs = shared_table(open_pairs(apart, bitmaps, percent, nearest), "pairs")
         known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
         parts = shared_table(components(known.union(proved(pairs, texts, shingle, percent))), "components")

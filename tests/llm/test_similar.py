@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.llm import similar
-from cellar.llm.similar import _pairs_of, drop_similar, link_similar
+from cellar.llm.similar import _pairs_of, drop_similar, link_similar, open_pairs
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -87,3 +87,14 @@ def test_pairs_of_a_small_group(spark):
     found = spark.createDataFrame([(r,) for r in rows], schema)
     pairs = found.select(F.explode(_pairs_of("sets", 80)).alias("pair")).select("pair.*").collect()
     assert sorted(map(tuple, pairs)) == [(1, 2), (2, 3), (5, 7), (6, 7)]
+
+
+def test_pairs_under_keys_take_a_small_plan(spark, capsys):
+    """The driver holds each plan with all its stages, so what is used twice is stored between."""
+    rows = [(k, i, 10, i) for k in range(3) for i in range(5)]
+    filed = spark.createDataFrame(rows, "key long, doc_id long, size int, component long")
+    bitmaps = spark.createDataFrame([(i, 10, bytes(16)) for i in range(5)], "doc_id long, size int, bitmap binary")
+    pairs = open_pairs(filed, bitmaps, 80, nearest=False)
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange ") <= 12
+    assert sorted(map(tuple, pairs.collect())) == [(a, b) for a in range(5) for b in range(a + 1, 5)]
