@@ -75,24 +75,28 @@ def components(links: DataFrame) -> DataFrame:
     is connected with.
 
     Each pass hangs all neighbours of a node under the smallest of them, first those above
-    the node and then those below, until nothing changes, which takes a few passes even for
-    long chains. Only minima are gathered by node, so a node with many links stays light.
+    the node and then those below, until every node hangs under its component's smallest one,
+    which takes a few passes even for long chains. Only minima are gathered by node, so a node
+    with many links stays light.
     """
     ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = shared_table(links.where("a != b").select(*ordered).distinct(), "links")
-    before = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = edges.where("a != b").distinct()
+    while not _flat(edges):
+        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.explode(ends).alias("edge")).select("edge.*")
+        least = both.groupBy(F.col("a").alias("b")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        edges = edges.join(least, "b").select("a", F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        below = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = shared_table(below.union(least).distinct(), "links")
-    return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
+        ends = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        below = edges.join(least, "a").select(F.explode(ends).alias("edge")).select("edge.*")
+        edges = shared_table(below.where("a != b").distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
+
+
+def _flat(edges: DataFrame) -> bool:
+    """Whether each upper end ``a`` of the distinct edges has one lower end ``b``, which has none itself."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"))))
+    nodes = edges.select(ends.alias("end")).select("end.*").groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.where("up > 1 or up = 1 and least = 0").isEmpty()
